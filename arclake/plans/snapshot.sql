@@ -1,0 +1,4 @@
+-- The default snapshot: the newest uploaded_at holding both character and event pages.
+SELECT max(uploaded_at) AS ts
+FROM (SELECT DISTINCT uploaded_at FROM character_pages)
+JOIN (SELECT DISTINCT uploaded_at FROM event_pages) USING (uploaded_at)
