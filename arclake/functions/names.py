@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _key(name: str | None) -> str | None:
@@ -16,7 +17,7 @@ def _key(name: str | None) -> str | None:
     return " ".join(text.split()).casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _name_key(names: pd.Series) -> pd.Series:
     return names.map(_key, na_action="ignore")
 

@@ -200,3 +200,62 @@ def top_member_bridge_job(spark, tables_dir: str, ts: int | None = None, k: int
     """Membership rows of the top-k characters."""
     _, bridge, top = _inputs(spark, tables_dir, ts, k)
     return top_member_bridge(bridge, top)
+
+
+# ---------------------------------------------------------------- refresh
+
+#: Outputs of a snapshot refresh, in the order they are written.
+REFRESH_OUTPUTS = ("silver_characters", "silver_events", "top_profile", "active_characters_per_year",
+                   "top_activity_per_year")
+
+
+def refresh(spark, pages: dict[str, DataFrame], ts: int, out_root: str, run_date=None, k: int = 10) -> DataFrame:
+    """Daily refresh of one snapshot from its landed pages.
+
+    Writes silver characters and events, the flat membership table, and gold
+    Q1 to Q3 for ``ts`` below ``out_root``, each replacing only that
+    snapshot.  Gold reads the written silver tables back, so each page body
+    is parsed once and a rerun after a stop rewrites the same data.
+    Returns ``(output, uploaded_at, row_count)`` counted from what was
+    written.
+    """
+    from arclake.plans.silver import event_character_bridge, silver_characters, silver_events
+    from arclake.sources.storage import read_snapshot, write_snapshot
+
+    write_snapshot(silver_characters(pages["character_pages"], ts, run_date), out_root, "silver_characters", ts)
+    write_snapshot(silver_events(pages["event_pages"], pages["roster_pages"], ts, run_date), out_root,
+                   "silver_events", ts)
+    write_snapshot(event_character_bridge(pages["event_pages"], pages["roster_pages"], ts), out_root,
+                   "event_character_bridge", ts)
+
+    chars = read_snapshot(spark, out_root, "silver_characters", ts)
+    bridge = read_snapshot(spark, out_root, "event_character_bridge", ts).drop("uploaded_at")
+    top = top_characters(chars, k)
+    write_snapshot(top_profile(top, bridge), out_root, "top_profile", ts)
+    write_snapshot(active_characters_per_year(bridge), out_root, "active_characters_per_year", ts)
+    write_snapshot(top_activity_per_year(top, bridge), out_root, "top_activity_per_year", ts)
+
+    counts = [
+        read_snapshot(spark, out_root, name, ts).groupBy().count().select(
+            F.lit(name).alias("output"), F.lit(int(ts)).cast("bigint").alias("uploaded_at"),
+            F.col("count").cast("bigint").alias("row_count"),
+        )
+        for name in REFRESH_OUTPUTS
+    ]
+    out = counts[0]
+    for part in counts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def refresh_snapshot_job(spark, tables_dir: str, ts: int | None = None, run_date=None, k: int = 10,
+                         out_root: str | None = None) -> DataFrame:
+    """Refresh one snapshot from the landing tables into ``out_root``
+    (default: a fresh folder below the session's checkpoint folder)."""
+    from arclake.plans.silver import _ts
+    from arclake.session import work_dir
+    from arclake.sources.tables import PAGE_TABLES, load
+
+    ts = _ts(spark, tables_dir, ts)
+    pages = {name: load(spark, tables_dir, name) for name in PAGE_TABLES}
+    return refresh(spark, pages, ts, out_root or work_dir(spark, "refresh"), run_date, k)

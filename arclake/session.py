@@ -36,12 +36,20 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
-    Raises if the session has none: a machine-local fallback would break as
-    soon as an executor is lost.
+    A local session without one gets a scratch folder of its own.  On a
+    cluster it raises instead: a machine-local folder would break as soon
+    as an executor is lost.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local session has no cluster folder; its own scratch folder is
+        # shared by every task of the single JVM.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="arclake-local-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
@@ -54,3 +62,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/arclake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable in the workers of a local session.
+
+    Jobs that run Python on executors (fetching, Unicode name keys) need
+    ``arclake`` there.  On a cluster it is shipped at submit time
+    (``--py-files``); a local session gets a zip of the package folder
+    (default: ``arclake`` itself) through ``addPyFile``, once per application.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    package = os.path.abspath(package_dir or os.path.dirname(os.path.abspath(__file__)))
+    key = (sc.applicationId, package)
+    if key in _SHIPPED or not sc.master.startswith("local"):
+        return
+    name = os.path.basename(package)
+    target = os.path.join(tempfile.mkdtemp(prefix="arclake-pyfiles-"), f"{name}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(package):
+            for file in files:
+                if file.endswith(".py"):
+                    path = os.path.join(folder, file)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
