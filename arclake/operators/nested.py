@@ -27,7 +27,7 @@ def unnest(df: DataFrame, array_col: str | Column, keep: Sequence[str], position
     return df.select(*keep, F.posexplode(col).alias(position, alias))
 
 
-def prefer_override(base: DataFrame, override: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def prefer_override(base: DataFrame, override: DataFrame, key) -> tuple[DataFrame, DataFrame]:
     """Row-level override of child rows by key.
 
     Returns ``(kept_base, kept_override)``: override rows of keys that also
@@ -36,10 +36,11 @@ def prefer_override(base: DataFrame, override: DataFrame, key: str) -> tuple[Dat
     Both steps are semi/anti joins against one-row-per-key tables, so a hot
     key is never gathered into a single array or task by this operator.
     """
-    base_keys = base.select(key).distinct()
-    kept_override = override.join(base_keys, key, "left_semi")
-    override_keys = kept_override.select(key).distinct()
-    kept_base = base.join(override_keys, key, "left_anti")
+    keys = [key] if isinstance(key, str) else list(key)
+    base_keys = base.select(*keys).distinct()
+    kept_override = override.join(base_keys, keys, "left_semi")
+    override_keys = kept_override.select(*keys).distinct()
+    kept_base = base.join(override_keys, keys, "left_anti")
     return kept_base, kept_override
 
 

@@ -145,16 +145,17 @@ def roster_page_members(roster_pages: DataFrame, ts: int | None) -> DataFrame:
     )
 
 
-def chosen_members(event_pages: DataFrame, roster_pages: DataFrame, ts: int) -> DataFrame:
-    """Flat chosen rosters: ``event_id, character_name, character_id, source``.
+def chosen_members(event_pages: DataFrame, roster_pages: DataFrame, ts: int | None) -> DataFrame:
+    """Flat chosen rosters: ``event_id, character_name, character_id, source``
+    (plus ``uploaded_at``; ``ts=None`` covers every snapshot).
 
     An event's overflow members replace its embedded ones when it has both,
     even when the overflow roster is incomplete; overflow pages of events
     with no embedded member are ignored.  Repeats are kept.
     """
-    embedded = event_member_entries(event_pages, ts).select("event_id", *MEMBER_FIELDS)
-    overflow = roster_page_members(roster_pages, ts).select("event_id", *MEMBER_FIELDS)
-    kept_embedded, kept_overflow = prefer_override(embedded, overflow, "event_id")
+    embedded = event_member_entries(event_pages, ts).select("uploaded_at", "event_id", *MEMBER_FIELDS)
+    overflow = roster_page_members(roster_pages, ts).select("uploaded_at", "event_id", *MEMBER_FIELDS)
+    kept_embedded, kept_overflow = prefer_override(embedded, overflow, ["uploaded_at", "event_id"])
     return kept_embedded.withColumn("source", F.lit("embedded")).unionByName(
         kept_overflow.withColumn("source", F.lit("overflow"))
     )
@@ -175,30 +176,40 @@ def event_rosters(event_pages: DataFrame, roster_pages: DataFrame, ts: int) -> D
     )
 
 
+def nested_rosters(members: DataFrame) -> DataFrame:
+    """One row per (snapshot, event) with its members as a sorted array."""
+    return members.groupBy("uploaded_at", F.col("event_id").alias("id")).agg(
+        F.sort_array(F.collect_list(F.struct(*MEMBER_FIELDS))).alias("roster")
+    )
+
+
 def silver_events(event_pages: DataFrame, roster_pages: DataFrame, ts: int, run_date=None) -> DataFrame:
     """The silver event table of snapshot ``ts``: one row per event record
     (repeats kept) with its chosen roster, or null when it has no member."""
-    rosters = nest(chosen_members(event_pages, roster_pages, ts), "event_id", MEMBER_FIELDS, "roster")
+    rosters = nested_rosters(chosen_members(event_pages, roster_pages, ts))
     entries = event_entries(event_pages, ts)
-    return entries.join(rosters, entries.id == rosters.event_id, "left").select(
+    return entries.join(rosters, ["uploaded_at", "id"], "left").select(
         "id", "title", "description", "roster", "start_date", "end_date",
         run_date_col(run_date).alias("run_date"),
     )
 
 
-def event_character_bridge(event_pages: DataFrame, roster_pages: DataFrame, ts: int) -> DataFrame:
+def event_character_bridge(event_pages: DataFrame, roster_pages: DataFrame, ts: int | None,
+                           with_snapshot: bool = False) -> DataFrame:
     """One membership row per roster entry of each silver event row.
 
     Computed from the flat chosen members, which equals exploding the
     silver ``roster`` arrays: repeated members and repeated event rows both
     multiply, events without members give none.  ``event_days`` is the day
-    difference of the dates, ignoring time of day.
+    difference of the dates, ignoring time of day.  ``with_snapshot`` keeps
+    ``uploaded_at`` (for ``ts=None``, every snapshot).
     """
     entries = event_entries(event_pages, ts).select(
-        F.col("id").alias("event_id"), "start_date", "end_date"
+        "uploaded_at", F.col("id").alias("event_id"), "start_date", "end_date"
     )
     members = chosen_members(event_pages, roster_pages, ts)
-    return entries.join(members, "event_id").select(
+    return entries.join(members, ["uploaded_at", "event_id"]).select(
+        *(["uploaded_at"] if with_snapshot else []),
         "event_id",
         "character_id",
         "character_name",
