@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arclake.functions.dates import days_between, parse_event_date
-from arclake.functions.ids import id_after
+from arclake.functions.ids import id_after, roster_file_event_id, roster_file_page
 from arclake.operators.nested import nest, prefer_override
 from arclake.schemas import CHARACTER_RECORD, EVENT_RECORD, ROSTER_RECORD
-from arclake.sources.pages import used_records, with_roster_key
+from arclake.sources.pages import used_records
 
 COUNTERS = ("comics_available", "events_available", "stories_available", "series_available")
 MEMBER_FIELDS = ("character_name", "character_id")
@@ -38,11 +38,8 @@ def run_date_col(run_date: _dt.date | str | None) -> Column:
 # ---------------------------------------------------------------- characters
 
 
-def character_entries(character_pages: DataFrame, ts: int | None) -> DataFrame:
-    """One row per record of the current character listing pages, repeats
-    kept: ``uploaded_at, page, file_name, fetch_id, position`` and the
-    silver character columns.  ``ts=None`` takes every snapshot."""
-    rec = used_records(character_pages, CHARACTER_RECORD, ts)
+def character_columns(rec: DataFrame) -> DataFrame:
+    """Silver character columns of parsed character records."""
     return rec.select(
         "uploaded_at",
         "page",
@@ -59,6 +56,13 @@ def character_entries(character_pages: DataFrame, ts: int | None) -> DataFrame:
     )
 
 
+def character_entries(character_pages: DataFrame, ts: int | None) -> DataFrame:
+    """One row per record of the current character listing pages, repeats
+    kept: ``uploaded_at, page, file_name, fetch_id, position`` and the
+    silver character columns.  ``ts=None`` takes every snapshot."""
+    return character_columns(used_records(character_pages, CHARACTER_RECORD, ts))
+
+
 def silver_characters(character_pages: DataFrame, ts: int, run_date=None) -> DataFrame:
     """The silver character table of snapshot ``ts``.
 
@@ -85,9 +89,8 @@ def pages_without_records(pages: DataFrame, ts: int) -> DataFrame:
 # ---------------------------------------------------------------- events
 
 
-def event_entries(event_pages: DataFrame, ts: int | None) -> DataFrame:
-    """One row per record of the current event listing pages, repeats kept."""
-    rec = used_records(event_pages, EVENT_RECORD, ts)
+def event_columns(rec: DataFrame) -> DataFrame:
+    """Event columns of parsed event records, with parsed dates."""
     return rec.select(
         "uploaded_at",
         "page",
@@ -105,14 +108,13 @@ def event_entries(event_pages: DataFrame, ts: int | None) -> DataFrame:
     )
 
 
-def event_member_entries(event_pages: DataFrame, ts: int | None) -> DataFrame:
-    """One row per embedded roster item of every event record.
+def event_entries(event_pages: DataFrame, ts: int | None) -> DataFrame:
+    """One row per record of the current event listing pages, repeats kept."""
+    return event_columns(used_records(event_pages, EVENT_RECORD, ts))
 
-    ``event_id``, ``character_name`` as given, ``character_id`` the digits
-    right after the first ``characters/`` of the item's URI (null if none),
-    ``position`` the item's index.  Records with no items give no rows.
-    """
-    entries = event_entries(event_pages, ts)
+
+def embedded_members(entries: DataFrame) -> DataFrame:
+    """One row per embedded roster item of event entries (see below)."""
     items = entries.select(
         "uploaded_at",
         F.col("id").alias("event_id"),
@@ -127,24 +129,46 @@ def event_member_entries(event_pages: DataFrame, ts: int | None) -> DataFrame:
     )
 
 
-def roster_page_members(roster_pages: DataFrame, ts: int | None) -> DataFrame:
-    """One row per member record of the current overflow roster pages.
+def event_member_entries(event_pages: DataFrame, ts: int | None) -> DataFrame:
+    """One row per embedded roster item of every event record.
 
-    The event id and page number come from the landed file name
-    ``char_events_<event_id>_<page>.json``; attempts stored twice count once.
+    ``event_id``, ``character_name`` as given, ``character_id`` the digits
+    right after the first ``characters/`` of the item's URI (null if none),
+    ``position`` the item's index.  Records with no items give no rows.
     """
-    rec = used_records(with_roster_key(roster_pages), ROSTER_RECORD, ts,
-                       keep=("uploaded_at", "event_id", "roster_page"), copies=True)
+    return embedded_members(event_entries(event_pages, ts))
+
+
+def roster_columns(rec: DataFrame) -> DataFrame:
+    """Member rows of parsed roster records; the event id and page number
+    come from the landed file name ``char_events_<event_id>_<page>.json``."""
     return rec.select(
         "uploaded_at",
-        "event_id",
-        F.col("roster_page").alias("page"),
+        roster_file_event_id("file_name").alias("event_id"),
+        roster_file_page("file_name").alias("page"),
         F.col("position").cast("int").alias("position"),
         F.col("record.id").alias("character_id"),
         F.col("record.name").alias("character_name"),
     )
 
 
+def roster_page_members(roster_pages: DataFrame, ts: int | None) -> DataFrame:
+    """One row per member record of the current overflow roster pages;
+    attempts stored twice count once."""
+    return roster_columns(used_records(roster_pages, ROSTER_RECORD, ts, keep=("uploaded_at", "file_name"), copies=True))
+
+
+def choose_members(embedded: DataFrame, overflow: DataFrame) -> DataFrame:
+    """Chosen rosters from embedded and overflow member rows (both with
+    ``uploaded_at, event_id, character_name, character_id``)."""
+    embedded = embedded.select("uploaded_at", "event_id", *MEMBER_FIELDS)
+    overflow = overflow.select("uploaded_at", "event_id", *MEMBER_FIELDS)
+    kept_embedded, kept_overflow = prefer_override(embedded, overflow, ["uploaded_at", "event_id"])
+    return kept_embedded.withColumn("source", F.lit("embedded")).unionByName(
+        kept_overflow.withColumn("source", F.lit("overflow"))
+    )
+
+
 def chosen_members(event_pages: DataFrame, roster_pages: DataFrame, ts: int | None) -> DataFrame:
     """Flat chosen rosters: ``event_id, character_name, character_id, source``
     (plus ``uploaded_at``; ``ts=None`` covers every snapshot).
@@ -153,12 +177,7 @@ def chosen_members(event_pages: DataFrame, roster_pages: DataFrame, ts: int | No
     even when the overflow roster is incomplete; overflow pages of events
     with no embedded member are ignored.  Repeats are kept.
     """
-    embedded = event_member_entries(event_pages, ts).select("uploaded_at", "event_id", *MEMBER_FIELDS)
-    overflow = roster_page_members(roster_pages, ts).select("uploaded_at", "event_id", *MEMBER_FIELDS)
-    kept_embedded, kept_overflow = prefer_override(embedded, overflow, ["uploaded_at", "event_id"])
-    return kept_embedded.withColumn("source", F.lit("embedded")).unionByName(
-        kept_overflow.withColumn("source", F.lit("overflow"))
-    )
+    return choose_members(event_member_entries(event_pages, ts), roster_page_members(roster_pages, ts))
 
 
 def event_rosters(event_pages: DataFrame, roster_pages: DataFrame, ts: int) -> DataFrame:
@@ -194,6 +213,20 @@ def silver_events(event_pages: DataFrame, roster_pages: DataFrame, ts: int, run_
     )
 
 
+def bridge_rows(entries: DataFrame, members: DataFrame, with_snapshot: bool = False) -> DataFrame:
+    """Membership rows from event entries and chosen member rows."""
+    dates = entries.select("uploaded_at", F.col("id").alias("event_id"), "start_date", "end_date")
+    return dates.join(members, ["uploaded_at", "event_id"]).select(
+        *(["uploaded_at"] if with_snapshot else []),
+        "event_id",
+        "character_id",
+        "character_name",
+        "start_date",
+        "end_date",
+        days_between("start_date", "end_date").alias("event_days"),
+    )
+
+
 def event_character_bridge(event_pages: DataFrame, roster_pages: DataFrame, ts: int | None,
                            with_snapshot: bool = False) -> DataFrame:
     """One membership row per roster entry of each silver event row.
@@ -204,19 +237,9 @@ def event_character_bridge(event_pages: DataFrame, roster_pages: DataFrame, ts:
     difference of the dates, ignoring time of day.  ``with_snapshot`` keeps
     ``uploaded_at`` (for ``ts=None``, every snapshot).
     """
-    entries = event_entries(event_pages, ts).select(
-        "uploaded_at", F.col("id").alias("event_id"), "start_date", "end_date"
-    )
-    members = chosen_members(event_pages, roster_pages, ts)
-    return entries.join(members, ["uploaded_at", "event_id"]).select(
-        *(["uploaded_at"] if with_snapshot else []),
-        "event_id",
-        "character_id",
-        "character_name",
-        "start_date",
-        "end_date",
-        days_between("start_date", "end_date").alias("event_days"),
-    )
+    entries = event_entries(event_pages, ts)
+    return bridge_rows(entries, choose_members(embedded_members(entries), roster_page_members(roster_pages, ts)),
+                       with_snapshot)
 
 
 # ---------------------------------------------------------------- jobs

@@ -41,28 +41,42 @@ def latest_attempts(pages: DataFrame) -> DataFrame:
     )
 
 
-def used_records(pages: DataFrame, record: T.StructType, ts: int | None = None,
-                 keep: tuple[str, ...] = ("uploaded_at", "page", "file_name"),
-                 copies: bool = False) -> DataFrame:
-    """The records of the current response of every landed file.
+def attempt_records(pages: DataFrame, record: T.StructType,
+                    keep: tuple[str, ...] = ("uploaded_at", "page", "file_name")) -> DataFrame:
+    """Every record of every attempt, parsed in the scan task: ``keep``
+    columns, ``fetch_id``, ``position`` (0-based index in ``data.results``)
+    and ``record``.  A body that is not JSON with an array at
+    ``data.results`` yields nothing."""
+    return pages.select(
+        *keep, "fetch_id", F.posexplode(results_of("body", record)).alias("position", "record")
+    )
+
 
-    Output: ``keep`` columns, ``fetch_id``, ``position`` (0-based index in
-    ``data.results``) and ``record`` (a struct of ``record``'s fields).  A
-    current response that is not JSON with an array at ``data.results``
-    yields nothing.  With ``copies=True`` attempts stored more than once
+def current_records(records: DataFrame, attempts: DataFrame, copies: bool = False) -> DataFrame:
+    """The records of the latest attempt of every landed file.
+
+    ``attempts`` lists every attempt (``uploaded_at, file_name, fetched_at,
+    fetch_id``), good or bad, so a later failed attempt still replaces an
+    earlier good one.  With ``copies=True`` attempts stored more than once
     (rows equal in ``fetch_id``) count once.
     """
-    snap = in_snapshot(pages, ts)
-    chosen = latest_attempts(snap.select("uploaded_at", "file_name", "fetched_at", "fetch_id"))
-    records = snap.select(
-        *keep, "fetch_id", F.posexplode(results_of("body", record)).alias("position", "record")
-    )
+    chosen = latest_attempts(attempts.select("uploaded_at", "file_name", "fetched_at", "fetch_id"))
     used = records.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
     if copies:
         used = used.dropDuplicates(["fetch_id", "position"])
     return used
 
 
+def used_records(pages: DataFrame, record: T.StructType, ts: int | None = None,
+                 keep: tuple[str, ...] = ("uploaded_at", "page", "file_name"),
+                 copies: bool = False) -> DataFrame:
+    """The records of the current response of every landed file of
+    snapshot ``ts`` (every snapshot when ``ts`` is None); see
+    :func:`attempt_records` and :func:`current_records`."""
+    snap = in_snapshot(pages, ts)
+    return current_records(attempt_records(snap, record, keep), snap, copies)
+
+
 def with_roster_key(pages: DataFrame) -> DataFrame:
     """Add ``event_id`` and ``roster_page`` taken from a roster page's file name."""
     return pages.withColumn("event_id", roster_file_event_id("file_name")).withColumn(

@@ -31,6 +31,7 @@ def read_snapshot(spark: SparkSession, root: str, table: str, ts: int | None = N
     df = spark.read.option("basePath", f"{root.rstrip('/')}/{table}").parquet(
         f"{root.rstrip('/')}/{table}"
     )
+    df = df.withColumn("uploaded_at", F.col("uploaded_at").cast("bigint"))
     if ts is not None:
         df = df.where(F.col("uploaded_at") == F.lit(int(ts)).cast("bigint"))
     return df
