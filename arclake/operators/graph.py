@@ -161,15 +161,17 @@ def shared_counts(edges: DataFrame, min_shared: int, group: str = "event_id", me
     groups are formed (for ``min_shared`` of 1 or 2 these are all output
     pairs).
     """
-    m = edges.select(group, member).where(F.col(member).isNotNull()).distinct()
+    checkpoint_root(edges.sparkSession)
+    m = _stable(edges.select(group, member).where(F.col(member).isNotNull()).distinct())
     light, heavy = heavy_groups(m, group, member, heavy_threshold)
+    light, heavy = _stable(light), _stable(heavy)
     a_sets = heavy.select(F.col(member).alias("a"), F.col("heavy").alias("ha"))
     b_sets = heavy.select(F.col(member).alias("b"), F.col("heavy").alias("hb"))
 
     def overlap():
         return F.coalesce(F.size(F.array_intersect("ha", "hb")), F.lit(0))
 
-    via_light = (
+    via_light = _stable(
         light_pairs(light, group, member)
         .join(a_sets, "a", "left")
         .join(b_sets, "b", "left")
@@ -210,8 +212,10 @@ def neighbour_counts(edges: DataFrame, group: str = "event_id", member: str = "c
     reach), and light neighbours are added only when they share no heavy
     group with the member, so nobody is counted twice.
     """
-    m = edges.select(group, member).where(F.col(member).isNotNull()).distinct()
+    checkpoint_root(edges.sparkSession)
+    m = _stable(edges.select(group, member).where(F.col(member).isNotNull()).distinct())
     light, heavy = heavy_groups(m, group, member, heavy_threshold)
+    light, heavy = _stable(light), _stable(heavy)
     per_set = heavy.groupBy("heavy").agg(F.count(F.lit(1)).alias("cnt"))
     set_keys = per_set.select("heavy", "cnt", F.explode("heavy").alias("h"))
     reach = (

@@ -237,7 +237,7 @@ def event_character_bridge(event_pages: DataFrame, roster_pages: DataFrame, ts:
     difference of the dates, ignoring time of day.  ``with_snapshot`` keeps
     ``uploaded_at`` (for ``ts=None``, every snapshot).
     """
-    entries = event_entries(event_pages, ts)
+    entries = event_entries(event_pages, ts).select("uploaded_at", "id", "start_date", "end_date", "characters")
     return bridge_rows(entries, choose_members(embedded_members(entries), roster_page_members(roster_pages, ts)),
                        with_snapshot)
 
@@ -296,10 +296,17 @@ def event_rosters_job(spark, tables_dir: str, ts: int | None = None) -> DataFram
 
 
 def bridge_of(spark, tables_dir: str, ts: int) -> DataFrame:
+    """The membership bridge of one snapshot, materialised once.
+
+    Each page table is parsed once; the flat bridge is checkpointed so jobs
+    that read it several times (graphs, joins against aggregates of
+    itself) never parse the bodies again.
+    """
+    from arclake.session import materialize
     from arclake.sources.tables import load
 
-    return event_character_bridge(load(spark, tables_dir, "event_pages"),
-                                  load(spark, tables_dir, "roster_pages"), ts)
+    return materialize(event_character_bridge(load(spark, tables_dir, "event_pages"),
+                                              load(spark, tables_dir, "roster_pages"), ts))
 
 
 def event_character_bridge_job(spark, tables_dir: str, ts: int | None = None) -> DataFrame:

@@ -94,3 +94,10 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
                     zf.write(path, os.path.relpath(path, os.path.dirname(package)))
     sc.addPyFile(target)
     _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared checkpoint folder, for intermediates read several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -61,7 +61,13 @@ def current_records(records: DataFrame, attempts: DataFrame, copies: bool = Fals
     (rows equal in ``fetch_id``) count once.
     """
     chosen = latest_attempts(attempts.select("uploaded_at", "file_name", "fetched_at", "fetch_id"))
-    used = records.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
+    # An inner join on the winners' (unique) fetch ids, not a semi join:
+    # Catalyst pushes semi joins below the JSON parse, which would make a
+    # shuffle join move raw bodies; this way only parsed, pruned records
+    # are exchanged when the winners table is too large to broadcast.
+    used = records.join(chosen.select(F.col("fetch_id").alias("_winner")), F.col("fetch_id") == F.col("_winner")).drop(
+        "_winner"
+    )
     if copies:
         used = used.dropDuplicates(["fetch_id", "position"])
     return used
