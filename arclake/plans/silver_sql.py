@@ -15,12 +15,12 @@ snap AS (
 )"""
 
 
-def latest_cte(name: str, table: str) -> str:
-    """Latest attempt per landed file of the default snapshot, good bodies only."""
+def latest_cte(name: str, table: str, where: str = "uploaded_at = (SELECT ts FROM snap)") -> str:
+    """Latest attempt per landed file (of the default snapshot by default)."""
     return f"""
 {name} AS (
   SELECT * FROM {table}
-  WHERE uploaded_at = (SELECT ts FROM snap)
+  WHERE {where}
   QUALIFY row_number() OVER (PARTITION BY uploaded_at, file_name
                              ORDER BY fetched_at DESC, fetch_id DESC) = 1
 )"""
@@ -32,7 +32,7 @@ def results_cte(name: str, source: str, keep: str) -> str:
 {name} AS (
   SELECT {keep}, unnest(r) AS rec, generate_subscripts(r, 1) - 1 AS position
   FROM (SELECT *, CAST(json_extract(body, '$.data.results') AS JSON[]) AS r FROM {source}
-        WHERE json_valid(body) AND json_type(body, '$.data.results') = 'ARRAY')
+        WHERE json_valid(body) AND (CASE WHEN json_valid(body) THEN json_type(body, '$.data.results') END) = 'ARRAY')
 )"""
 
 
@@ -51,7 +51,7 @@ def id_after(expr: str) -> str:
 CHARACTER_PARTS = (
     latest_cte("char_latest", "character_pages")
     + ","
-    + results_cte("char_recs", "char_latest", "page")
+    + results_cte("char_recs", "char_latest", "uploaded_at, page")
 )
 
 CHARACTER_CTES = SNAPSHOT_CTE + "," + CHARACTER_PARTS
@@ -73,13 +73,15 @@ FROM char_recs
 """
 )
 
-EVENT_PARTS = (
-    latest_cte("ev_latest", "event_pages")
+def event_parts(where: str = "uploaded_at = (SELECT ts FROM snap)") -> str:
+    """Event entries, embedded and overflow members, chosen rosters and the bridge."""
+    return (
+    latest_cte("ev_latest", "event_pages", where)
     + ","
-    + results_cte("ev_recs", "ev_latest", "page")
+    + results_cte("ev_recs", "ev_latest", "uploaded_at, page")
     + """,
 ev AS (
-  SELECT TRY_CAST(rec->>'$.id' AS BIGINT) AS id, rec->>'$.title' AS title,
+  SELECT uploaded_at, page, position, TRY_CAST(rec->>'$.id' AS BIGINT) AS id, rec->>'$.title' AS title,
          rec->>'$.description' AS description, rec->>'$.start' AS start_raw, rec->>'$.end' AS end_raw,
          """
     + parse_date("rec->>'$.start'")
@@ -88,40 +90,45 @@ ev AS (
     + parse_date("rec->>'$.end'")
     + """ AS end_date,
          TRY_CAST(rec->>'$.characters.available' AS BIGINT) AS available,
+         rec->>'$.characters.collectionURI' AS collection_uri,
          CAST(json_extract(rec, '$.characters.items') AS JSON[]) AS items
   FROM ev_recs
 ),
 emb AS (
-  SELECT id AS event_id, it->>'$.name' AS character_name, """
+  SELECT uploaded_at, id AS event_id, it->>'$.name' AS character_name, """
     + id_after("it->>'$.resourceURI'")
     + """ AS character_id,
          CAST(pos - 1 AS INTEGER) AS position, it->>'$.resourceURI' AS resource_uri
-  FROM (SELECT id, unnest(items) AS it, generate_subscripts(items, 1) AS pos FROM ev)
+  FROM (SELECT uploaded_at, id, unnest(items) AS it, generate_subscripts(items, 1) AS pos FROM ev)
 ),"""
-    + latest_cte("ro_latest", "roster_pages")
+    + latest_cte("ro_latest", "roster_pages", where)
     + ","
-    + results_cte("ro_recs", "ro_latest", "file_name")
+    + results_cte("ro_recs", "ro_latest", "uploaded_at, file_name")
     + """,
 ovf AS (
-  SELECT TRY_CAST(NULLIF(regexp_extract(file_name, '^char_events_(\\d+)_(\\d+)\\.json$', 1), '') AS BIGINT) AS event_id,
+  SELECT uploaded_at, TRY_CAST(NULLIF(regexp_extract(file_name, '^char_events_(\\d+)_(\\d+)\\.json$', 1), '') AS BIGINT) AS event_id,
          TRY_CAST(NULLIF(regexp_extract(file_name, '^char_events_(\\d+)_(\\d+)\\.json$', 2), '') AS INTEGER) AS page,
          CAST(position AS INTEGER) AS position,
          TRY_CAST(rec->>'$.id' AS BIGINT) AS character_id, rec->>'$.name' AS character_name
   FROM ro_recs
 ),
-ovf_kept AS (SELECT * FROM ovf WHERE event_id IN (SELECT event_id FROM emb)),
+ovf_kept AS (SELECT * FROM ovf WHERE EXISTS (SELECT 1 FROM emb e WHERE e.event_id = ovf.event_id AND e.uploaded_at = ovf.uploaded_at)),
 chosen AS (
-  SELECT event_id, character_name, character_id FROM emb
-  WHERE NOT EXISTS (SELECT 1 FROM ovf_kept o WHERE o.event_id = emb.event_id)
+  SELECT uploaded_at, event_id, character_name, character_id FROM emb
+  WHERE NOT EXISTS (SELECT 1 FROM ovf_kept o WHERE o.event_id = emb.event_id AND o.uploaded_at = emb.uploaded_at)
   UNION ALL
-  SELECT event_id, character_name, character_id FROM ovf_kept
+  SELECT uploaded_at, event_id, character_name, character_id FROM ovf_kept
 ),
-bridge AS (
-  SELECT ev.id AS event_id, c.character_id, c.character_name, ev.start_date, ev.end_date,
+bridge_all AS (
+  SELECT ev.uploaded_at, ev.id AS event_id, c.character_id, c.character_name, ev.start_date, ev.end_date,
          CAST(datediff('day', ev.start_date, ev.end_date) AS INTEGER) AS event_days
-  FROM ev JOIN chosen c ON ev.id = c.event_id
-)"""
-)
+  FROM ev JOIN chosen c ON ev.id = c.event_id AND ev.uploaded_at = c.uploaded_at
+),
+bridge AS (SELECT event_id, character_id, character_name, start_date, end_date, event_days FROM bridge_all)"""
+    )
+
+
+EVENT_PARTS = event_parts()
 
 EVENT_CTES = SNAPSHOT_CTE + "," + EVENT_PARTS
 ALL_CTES = SNAPSHOT_CTE + "," + CHARACTER_PARTS + "," + EVENT_PARTS
