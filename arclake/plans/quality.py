@@ -274,3 +274,16 @@ def event_date_quality_job(spark, tables_dir: str, ts: int | None = None) -> Dat
 
     ts = _snap(spark, tables_dir, ts)
     return event_date_quality(event_entries(_load(spark, tables_dir, "event_pages"), ts), ts)
+
+
+def event_date_quarantine_job(spark, tables_dir: str, ts: int | None = None) -> DataFrame:
+    """Event records whose dates have a problem, kept aside for review."""
+    return event_date_quality_job(spark, tables_dir, ts).where(F.col("issue") != "ok")
+
+
+def empty_character_pages_job(spark, tables_dir: str, ts: int | None = None) -> DataFrame:
+    """Landed character pages of one snapshot whose current response
+    yields no record (reported after building silver characters)."""
+    from arclake.plans.silver import pages_without_records
+
+    return pages_without_records(_load(spark, tables_dir, "character_pages"), _snap(spark, tables_dir, ts))
