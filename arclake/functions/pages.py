@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,3 +49,26 @@ def outcome(http_status: Column | str, body: Column | str, results: Column) -> C
         .when(F.try_parse_json(text).isNull(), F.lit("not_json"))
         .otherwise(F.lit("no_results"))
     )
+
+
+_ID_SPAN = Decimal(10**20)  # above the range of a shifted 64-bit id
+_ID_SHIFT = Decimal(2**63)  # makes every 64-bit id non-negative
+
+
+def attempt_order_key(fetched_at: Column | str, fetch_id: Column | str) -> Column:
+    """One number ordering attempts by (fetched_at, fetch_id).
+
+    ``micros * 10^20 + (fetch_id + 2^63)`` as DECIMAL(38, 0): its maximum
+    is the latest attempt, and a max over a fixed-width decimal runs as a
+    hash aggregate (a max over a struct would need a sort-based one).
+    """
+    ts = F.col(fetched_at) if isinstance(fetched_at, str) else fetched_at
+    fid = F.col(fetch_id) if isinstance(fetch_id, str) else fetch_id
+    dec = "decimal(38,0)"
+    return (F.unix_micros(ts).cast(dec) * F.lit(_ID_SPAN).cast(dec)
+            + (fid.cast(dec) + F.lit(_ID_SHIFT).cast(dec))).cast(dec)
+
+
+def fetch_id_of(key: Column) -> Column:
+    """The fetch id inside an :func:`attempt_order_key`."""
+    return (F.pmod(key, F.lit(_ID_SPAN).cast("decimal(38,0)")) - F.lit(_ID_SHIFT).cast("decimal(38,0)")).cast("bigint")

@@ -137,13 +137,16 @@ def member_stats(bridge: DataFrame) -> DataFrame:
 
 def _inputs(spark, tables_dir: str, ts: int | None, k: int | None = None):
     from arclake.plans.silver import _ts, bridge_of, silver_characters
+    from arclake.session import materialize
     from arclake.sources.tables import load
 
     ts = _ts(spark, tables_dir, ts)
     bridge = bridge_of(spark, tables_dir, ts)
     if k is None:
         return ts, bridge, None
-    top = top_characters(silver_characters(load(spark, tables_dir, "character_pages"), ts), k)
+    # The k top rows are read twice (restricting the bridge, then the
+    # profile join); materialise them so the listing is parsed once.
+    top = materialize(top_characters(silver_characters(load(spark, tables_dir, "character_pages"), ts), k))
     return ts, bridge, top
 
 

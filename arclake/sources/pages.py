@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arclake.functions.ids import roster_file_event_id, roster_file_page
-from arclake.functions.pages import results_of
+from arclake.functions.pages import attempt_order_key, fetch_id_of, results_of
 
 
 def in_snapshot(pages: DataFrame, ts: int | None) -> DataFrame:
@@ -31,13 +31,14 @@ def latest_attempts(pages: DataFrame) -> DataFrame:
     """One row per landed file: ``uploaded_at, file_name, fetch_id`` of its
     latest attempt (greatest fetched_at, ties by greatest fetch_id).
 
-    A grouped max over a struct, so map-side partial aggregation keeps even
-    a file fetched millions of times to one row per map task.
+    A grouped max of one ordering number per attempt, run as a hash
+    aggregate with map-side partial aggregation, so even a file fetched
+    millions of times leaves one row per map task.
     """
     return (
         pages.groupBy("uploaded_at", "file_name")
-        .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("latest"))
-        .select("uploaded_at", "file_name", F.col("latest.fetch_id").alias("fetch_id"))
+        .agg(F.max(attempt_order_key("fetched_at", "fetch_id")).alias("latest"))
+        .select("uploaded_at", "file_name", fetch_id_of(F.col("latest")).alias("fetch_id"))
     )
 
 
