@@ -295,18 +295,34 @@ def event_rosters_job(spark, tables_dir: str, ts: int | None = None) -> DataFram
                          _ts(spark, tables_dir, ts))
 
 
-def bridge_of(spark, tables_dir: str, ts: int) -> DataFrame:
-    """The membership bridge of one snapshot, materialised once.
-
-    Each page table is parsed once; the flat bridge is checkpointed so jobs
-    that read it several times (graphs, joins against aggregates of
-    itself) never parse the bodies again.
+def materialized_bridge(event_pages: DataFrame, roster_pages: DataFrame, ts: int | None,
+                        with_snapshot: bool = False) -> DataFrame:
+    """The membership bridge with each page table parsed exactly once.
+
+    Choosing rosters reads the member rows several times (keys for the
+    override, then the kept rows), so the parsed event entries and the
+    narrow embedded and overflow member rows are checkpointed once; the
+    bridge itself is then a cheap join over them.
     """
     from arclake.session import materialize
+
+    entries = materialize(
+        event_entries(event_pages, ts).select("uploaded_at", "id", "start_date", "end_date", "characters")
+    )
+    members = materialize(
+        embedded_members(entries).select("uploaded_at", "event_id", *MEMBER_FIELDS, F.lit(False).alias("overflow"))
+        .unionByName(roster_page_members(roster_pages, ts).select("uploaded_at", "event_id", *MEMBER_FIELDS,
+                                                                  F.lit(True).alias("overflow")))
+    )
+    chosen = choose_members(members.where(~F.col("overflow")), members.where(F.col("overflow")))
+    return bridge_rows(entries, chosen, with_snapshot)
+
+
+def bridge_of(spark, tables_dir: str, ts: int) -> DataFrame:
+    """The membership bridge of one snapshot, each page table parsed once."""
     from arclake.sources.tables import load
 
-    return materialize(event_character_bridge(load(spark, tables_dir, "event_pages"),
-                                              load(spark, tables_dir, "roster_pages"), ts))
+    return materialized_bridge(load(spark, tables_dir, "event_pages"), load(spark, tables_dir, "roster_pages"), ts)
 
 
 def event_character_bridge_job(spark, tables_dir: str, ts: int | None = None) -> DataFrame:
