@@ -222,14 +222,13 @@ def refresh(spark, pages: dict[str, DataFrame], ts: int, out_root: str, run_date
     Returns ``(output, uploaded_at, row_count)`` counted from what was
     written.
     """
-    from arclake.plans.silver import event_character_bridge, silver_characters, silver_events
+    from arclake.plans.silver import bridge_rows, parsed_events, silver_characters, silver_events_from
     from arclake.sources.storage import read_snapshot, write_snapshot
 
     write_snapshot(silver_characters(pages["character_pages"], ts, run_date), out_root, "silver_characters", ts)
-    write_snapshot(silver_events(pages["event_pages"], pages["roster_pages"], ts, run_date), out_root,
-                   "silver_events", ts)
-    write_snapshot(event_character_bridge(pages["event_pages"], pages["roster_pages"], ts), out_root,
-                   "event_character_bridge", ts)
+    entries, chosen = parsed_events(pages["event_pages"], pages["roster_pages"], ts)
+    write_snapshot(silver_events_from(entries, chosen, run_date), out_root, "silver_events", ts)
+    write_snapshot(bridge_rows(entries, chosen), out_root, "event_character_bridge", ts)
 
     chars = read_snapshot(spark, out_root, "silver_characters", ts)
     bridge = read_snapshot(spark, out_root, "event_character_bridge", ts).drop("uploaded_at")

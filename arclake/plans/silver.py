@@ -265,8 +265,9 @@ def silver_events_job(spark, tables_dir: str, ts: int | None = None, run_date=No
     """Silver events of one snapshot, with their chosen rosters."""
     from arclake.sources.tables import load
 
-    return silver_events(load(spark, tables_dir, "event_pages"), load(spark, tables_dir, "roster_pages"),
-                         _ts(spark, tables_dir, ts), run_date)
+    entries, chosen = parsed_events(load(spark, tables_dir, "event_pages"), load(spark, tables_dir, "roster_pages"),
+                                    _ts(spark, tables_dir, ts))
+    return silver_events_from(entries, chosen, run_date)
 
 
 def event_member_entries_job(spark, tables_dir: str, ts: int | None = None) -> DataFrame:
@@ -295,29 +296,48 @@ def event_rosters_job(spark, tables_dir: str, ts: int | None = None) -> DataFram
                          _ts(spark, tables_dir, ts))
 
 
-def materialized_bridge(event_pages: DataFrame, roster_pages: DataFrame, ts: int | None,
-                        with_snapshot: bool = False) -> DataFrame:
-    """The membership bridge with each page table parsed exactly once.
+def parsed_events(event_pages: DataFrame, roster_pages: DataFrame, ts: int | None,
+                  columns: tuple[str, ...] | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(entries, chosen)``: event entries and chosen member rows, with each
+    page table parsed exactly once.
 
     Choosing rosters reads the member rows several times (keys for the
-    override, then the kept rows), so the parsed event entries and the
-    narrow embedded and overflow member rows are checkpointed once; the
-    bridge itself is then a cheap join over them.
+    override, then the kept rows), so the parsed event entries (only
+    ``columns`` of them, when given) and the narrow embedded and overflow
+    member rows are checkpointed once.
     """
     from arclake.session import materialize
 
-    entries = materialize(
-        event_entries(event_pages, ts).select("uploaded_at", "id", "start_date", "end_date", "characters")
-    )
+    entries = event_entries(event_pages, ts)
+    if columns is not None:
+        entries = entries.select(*columns)
+    entries = materialize(entries)
     members = materialize(
         embedded_members(entries).select("uploaded_at", "event_id", *MEMBER_FIELDS, F.lit(False).alias("overflow"))
         .unionByName(roster_page_members(roster_pages, ts).select("uploaded_at", "event_id", *MEMBER_FIELDS,
                                                                   F.lit(True).alias("overflow")))
     )
-    chosen = choose_members(members.where(~F.col("overflow")), members.where(F.col("overflow")))
+    return entries, choose_members(members.where(~F.col("overflow")), members.where(F.col("overflow")))
+
+
+def materialized_bridge(event_pages: DataFrame, roster_pages: DataFrame, ts: int | None,
+                        with_snapshot: bool = False) -> DataFrame:
+    """The membership bridge with each page table parsed exactly once; the
+    bridge itself is a cheap join over the checkpointed parsed rows."""
+    entries, chosen = parsed_events(event_pages, roster_pages, ts,
+                                    ("uploaded_at", "id", "start_date", "end_date", "characters"))
     return bridge_rows(entries, chosen, with_snapshot)
 
 
+def silver_events_from(entries: DataFrame, chosen: DataFrame, run_date=None) -> DataFrame:
+    """Silver event rows from parsed entries and chosen member rows."""
+    rosters = nested_rosters(chosen)
+    return entries.join(rosters, ["uploaded_at", "id"], "left").select(
+        "id", "title", "description", "roster", "start_date", "end_date",
+        run_date_col(run_date).alias("run_date"),
+    )
+
+
 def bridge_of(spark, tables_dir: str, ts: int) -> DataFrame:
     """The membership bridge of one snapshot, each page table parsed once."""
     from arclake.sources.tables import load
