@@ -35,3 +35,13 @@ def read_snapshot(spark: SparkSession, root: str, table: str, ts: int | None = N
     if ts is not None:
         df = df.where(F.col("uploaded_at") == F.lit(int(ts)).cast("bigint"))
     return df
+
+
+def write_landing(pages: DataFrame, root: str, dataset: str, ts: int) -> str:
+    """Land fetched pages as snapshot ``ts`` of ``dataset``: one row per
+    page with its response body unchanged, replacing that snapshot only.
+
+    Pages are kept as a Parquet page table rather than one small file per
+    page; :mod:`arclake.sources.json_files` reads page-per-file folders.
+    """
+    return write_snapshot(pages, root, dataset, ts)
