@@ -17,15 +17,16 @@ def _col(c: Column | str) -> Column:
 def parse_event_date(text: Column | str) -> Column:
     """The calendar date of a start or end text, null unless it is valid.
 
-    Junk such as ``TBD``, ``''``, ``0000-00-00 00:00:00`` or month 13 gives
-    null; so does a valid date with an impossible time of day.
+    Junk such as ``TBD``, ``''``, ``0000-00-00 00:00:00``, year 0 or month
+    13 gives null; so does a valid date with an impossible time of day.
     """
     t = _col(text)
     date = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
     time_ok = F.when(F.length(t) == 10, F.lit(True)).otherwise(
         F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
     )
-    return F.when(t.rlike(DATE_TEXT) & time_ok, date)
+    year_ok = F.substring(t, 1, 4) != F.lit("0000")  # the calendar has no year 0
+    return F.when(t.rlike(DATE_TEXT) & year_ok & time_ok, date)
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

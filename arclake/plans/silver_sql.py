@@ -39,6 +39,7 @@ def results_cte(name: str, source: str, keep: str) -> str:
 def parse_date(expr: str) -> str:
     """yyyy-MM-dd, optionally with a HH:mm:ss time, else null."""
     return f"""(CASE WHEN regexp_full_match({expr}, '\\d{{4}}-\\d{{2}}-\\d{{2}}( \\d{{2}}:\\d{{2}}:\\d{{2}})?')
+       AND substr({expr}, 1, 4) <> '0000'
        AND (length({expr}) = 10 OR try_strptime({expr}, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
   THEN CAST(try_strptime(substr({expr}, 1, 10), '%Y-%m-%d') AS DATE) END)"""
 
