@@ -101,12 +101,12 @@ def weighted_pagerank(edges: DataFrame, group: str = "event_id", member: str = "
     if n == 0:
         return nodes.select(member, F.lit(None).cast("double").alias("rank"))
     rank = _stable(nodes.select(member, "out_weight", "n_groups", F.lit(1.0 / n).alias("rank")))
+    dangling = rank.where(F.col("out_weight") == 0).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         share = rank.select(
             member, "rank", "out_weight", "n_groups",
             F.when(F.col("out_weight") > 0, F.col("rank") / F.col("out_weight")).otherwise(F.lit(0.0)).alias("s"),
         )
-        dangling = share.where(F.col("out_weight") == 0).agg(F.sum("rank")).first()[0] or 0.0
         group_mass = m.join(share.select(member, "s"), member).groupBy(group).agg(F.sum("s").alias("S"))
         received = m.join(group_mass, group).groupBy(member).agg(F.sum("S").alias("received"))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -115,9 +115,14 @@ def weighted_pagerank(edges: DataFrame, group: str = "event_id", member: str = "
             (F.lit(base) + damping * (F.coalesce("received", F.lit(0.0)) - F.col("n_groups") * F.col("s"))).alias("new_rank"),
         )
         new = _stable(new)
-        change = new.agg(F.max(F.abs(F.col("new_rank") - F.col("rank")) / F.col("new_rank"))).first()[0]
+        # one pass gives both the stopping test and the next round's dangling mass
+        stats = new.agg(
+            F.max(F.abs(F.col("new_rank") - F.col("rank")) / F.col("new_rank")).alias("change"),
+            F.sum(F.when(F.col("out_weight") == 0, F.col("new_rank"))).alias("dangling"),
+        ).first()
+        dangling = stats["dangling"] or 0.0
         rank = new.select(member, "out_weight", "n_groups", F.col("new_rank").alias("rank"))
-        if change is not None and change < tol:
+        if stats["change"] is not None and stats["change"] < tol:
             break
     return rank.select(member, "rank")
 

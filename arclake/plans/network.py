@@ -65,8 +65,13 @@ def character_universes(bridge: DataFrame) -> DataFrame:
     return comp.join(sizes, "component").select("character_id", "component", F.col("size").cast("bigint"))
 
 
-def character_influence_rank(bridge: DataFrame, tol: float = 1e-6) -> DataFrame:
-    """Weighted PageRank (damping 0.85) over the co-appearance graph."""
+def character_influence_rank(bridge: DataFrame, tol: float = 2e-5) -> DataFrame:
+    """Weighted PageRank (damping 0.85) over the co-appearance graph.
+
+    Power iteration stops when no rank moves by more than ``tol`` of its
+    value in a round; the distance left to the fixed point is then below
+    about ``tol * 0.85 / 0.15`` of each rank (about 0.01% by default).
+    """
     return graph.weighted_pagerank(memberships(bridge), tol=tol).select("character_id", F.col("rank").cast("double"))
 
 
