@@ -261,3 +261,36 @@ def refresh_snapshot_job(spark, tables_dir: str, ts: int | None = None, run_date
     ts = _ts(spark, tables_dir, ts)
     pages = {name: load(spark, tables_dir, name) for name in PAGE_TABLES}
     return refresh(spark, pages, ts, out_root or work_dir(spark, "refresh"), run_date, k)
+
+
+def refresh_from_api(spark, fetch_runs: DataFrame, ts: int, transport, landing_root: str, out_root: str,
+                     run_date=None, k: int = 10, policy=None, partitions: int | None = None) -> DataFrame:
+    """The whole daily flow for snapshot ``ts``: fetch and land the
+    character listing, the event listing and the overflow rosters with the
+    latest probed runs of ``ts``, then refresh silver and gold from the
+    landed pages.  Every stage writes before the next reads, so a rerun
+    after a stop starts from the landed data of the finished stages.
+    """
+    from arclake.plans.ingest import fetch_character_pages, fetch_event_pages
+    from arclake.plans.landing import latest_runs
+    from arclake.sources.storage import read_snapshot
+
+    runs = {
+        r.endpoint: r.run_id
+        for r in latest_runs(fetch_runs.where(F.col("uploaded_at") == F.lit(int(ts)).cast("bigint")),
+                             with_probe=True).collect()
+    }
+    missing = {"characters", "events"} - set(runs)
+    if missing:
+        raise ValueError(f"snapshot {ts} has no probed run for {sorted(missing)}")
+    fetch_character_pages(spark, fetch_runs, runs["characters"], transport, landing_root, policy, partitions)
+    fetch_event_pages(spark, fetch_runs, runs["events"], transport, landing_root, policy, partitions)
+
+    def page_table(dataset: str) -> DataFrame:
+        landed = read_snapshot(spark, landing_root, dataset, ts)
+        return landed.select("fetch_id", "uploaded_at", "page", F.col("offset").alias("request_offset"),
+                             F.col("limit").alias("request_limit"), "fetched_at", "http_status", "file_name", "body")
+
+    pages = {"character_pages": page_table("characters"), "event_pages": page_table("events"),
+             "roster_pages": page_table("event_characters")}
+    return refresh(spark, pages, ts, out_root, run_date, k)
