@@ -18,12 +18,18 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def snapshots_with_events(spark: SparkSession, tables_dir: str) -> list[int]:
     """Snapshots that hold both character pages and event pages, ascending.
 
-    Only the distinct snapshot ids reach the driver: a handful of values.
+    One small aggregate over the ``uploaded_at`` column of the two tables;
+    only the distinct snapshot ids reach the driver: a handful of values.
     """
-    chars = load(spark, tables_dir, "character_pages").select("uploaded_at").distinct()
-    events = load(spark, tables_dir, "event_pages").select("uploaded_at").distinct()
-    rows = chars.join(events, "uploaded_at").orderBy("uploaded_at").collect()
-    return [r.uploaded_at for r in rows]
+    chars = load(spark, tables_dir, "character_pages").select("uploaded_at", F.lit(1).alias("table"))
+    events = load(spark, tables_dir, "event_pages").select("uploaded_at", F.lit(2).alias("table"))
+    both = (
+        chars.unionByName(events)
+        .groupBy("uploaded_at")
+        .agg(F.count_distinct("table").alias("tables"))
+        .where(F.col("tables") == 2)
+    )
+    return sorted(r.uploaded_at for r in both.select("uploaded_at").collect())
 
 
 def default_snapshot(spark: SparkSession, tables_dir: str) -> int:
