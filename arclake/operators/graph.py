@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arclake.operators.skew import hot_keys, split_hot_join
 from arclake.session import checkpoint_root
 
 
@@ -26,6 +27,12 @@ def _stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _hot(m: DataFrame, group: str, member: str) -> tuple[DataFrame, DataFrame]:
+    """Groups and members with very many membership rows, found once and
+    joined by broadcast in every round (see :mod:`arclake.operators.skew`)."""
+    return _stable(hot_keys(m, [group])), _stable(hot_keys(m, [member]))
+
+
 def connected_components(edges: DataFrame, group: str = "event_id", member: str = "character_id",
                          max_rounds: int = 100) -> DataFrame:
     """``member, component``: the smallest member id reachable through
@@ -33,10 +40,13 @@ def connected_components(edges: DataFrame, group: str = "event_id", member: str
     number of rounds is the graph's diameter in member hops."""
     checkpoint_root(edges.sparkSession)
     m = _stable(edges.select(group, member).where(F.col(member).isNotNull()).distinct())
+    hot_g, hot_m = _hot(m, group, member)
     labels = _stable(m.select(member).distinct().withColumn("label", F.col(member)))
     for _ in range(max_rounds):
-        group_label = m.join(labels, member).groupBy(group).agg(F.min("label").alias("glabel"))
-        offered = m.join(group_label, group).groupBy(member).agg(F.min("glabel").alias("offer"))
+        group_label = split_hot_join(m, labels, [member], hot=hot_m).groupBy(group).agg(
+            F.min("label").alias("glabel"))
+        offered = split_hot_join(m, group_label, [group], hot=hot_g).groupBy(member).agg(
+            F.min("glabel").alias("offer"))
         new = labels.join(offered, member, "left").select(
             member, F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("moved")
         )
@@ -56,16 +66,22 @@ def hops_from(edges: DataFrame, source: int, group: str = "event_id", member: st
     """
     checkpoint_root(edges.sparkSession)
     m = _stable(edges.select(group, member).where(F.col(member).isNotNull()).distinct())
+    hot_g, hot_m = _hot(m, group, member)
     frontier = m.where(F.col(member) == F.lit(source)).select(member).distinct()
     visited = _stable(frontier.withColumn("hops", F.lit(0)))
     seen_groups = None
     frontier = visited.select(member)
     for hop in range(1, max_rounds + 1):
-        groups = m.join(frontier, member, "left_semi").select(group).distinct()
+        groups = split_hot_join(m, frontier, [member], "left_semi", hot=hot_m).select(group).distinct()
         if seen_groups is not None:
             groups = groups.join(seen_groups, group, "left_anti")
         groups = _stable(groups)
-        reached = m.join(groups, group, "left_semi").select(member).distinct().join(visited, member, "left_anti")
+        reached = (
+            split_hot_join(m, groups, [group], "left_semi", hot=hot_g)
+            .select(member)
+            .distinct()
+            .join(visited, member, "left_anti")
+        )
         reached = _stable(reached)
         if reached.limit(1).count() == 0:
             return visited.select(member, F.col("hops").cast("int"))
@@ -90,9 +106,10 @@ def weighted_pagerank(edges: DataFrame, group: str = "event_id", member: str = "
     spark = edges.sparkSession
     checkpoint_root(spark)
     m = _stable(edges.select(group, member).where(F.col(member).isNotNull()).distinct())
+    hot_g, hot_m = _hot(m, group, member)
     sizes = m.groupBy(group).agg(F.count(F.lit(1)).alias("gsize"))
     nodes = (
-        m.join(sizes, group)
+        split_hot_join(m, sizes, [group], hot=hot_g)
         .groupBy(member)
         .agg(F.sum(F.col("gsize") - 1).alias("out_weight"), F.count(F.lit(1)).alias("n_groups"))
     )
@@ -107,8 +124,10 @@ def weighted_pagerank(edges: DataFrame, group: str = "event_id", member: str = "
             member, "rank", "out_weight", "n_groups",
             F.when(F.col("out_weight") > 0, F.col("rank") / F.col("out_weight")).otherwise(F.lit(0.0)).alias("s"),
         )
-        group_mass = m.join(share.select(member, "s"), member).groupBy(group).agg(F.sum("s").alias("S"))
-        received = m.join(group_mass, group).groupBy(member).agg(F.sum("S").alias("received"))
+        group_mass = split_hot_join(m, share.select(member, "s"), [member], hot=hot_m).groupBy(group).agg(
+            F.sum("s").alias("S"))
+        received = split_hot_join(m, group_mass, [group], hot=hot_g).groupBy(member).agg(
+            F.sum("S").alias("received"))
         base = (1.0 - damping) / n + damping * dangling / n
         new = share.join(received, member, "left").select(
             member, "out_weight", "n_groups", "rank",
@@ -135,7 +154,7 @@ def heavy_groups(members: DataFrame, group: str, member: str, heavy_threshold: i
     heavy group, the sorted array ``heavy`` of its heavy groups.
     """
     sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("gsize"))
-    tagged = members.join(sizes, group)
+    tagged = split_hot_join(members, sizes, [group])
     light = tagged.where(F.col("gsize") <= heavy_threshold).select(group, member)
     heavy = (
         tagged.where(F.col("gsize") > heavy_threshold)

@@ -27,18 +27,22 @@ def unnest(df: DataFrame, array_col: str | Column, keep: Sequence[str], position
     return df.select(*keep, F.posexplode(col).alias(position, alias))
 
 
-def prefer_override(base: DataFrame, override: DataFrame, key) -> tuple[DataFrame, DataFrame]:
+def prefer_override(base: DataFrame, override: DataFrame, key, hot: DataFrame | None = None
+                    ) -> tuple[DataFrame, DataFrame]:
     """Row-level override of child rows by key.
 
     Returns ``(kept_base, kept_override)``: override rows of keys that also
     have base rows, and base rows of keys without such override rows.  Their
     union replaces each key's base rows by its override rows, with no merge.
-    Both steps are semi/anti joins against one-row-per-key tables, so a hot
-    key is never gathered into a single array or task by this operator.
+    Both steps are semi/anti joins against one-row-per-key tables; override
+    keys with very many rows (``hot``, or found here) are joined by
+    broadcast, so a hot key is never gathered into a single task.
     """
+    from arclake.operators.skew import split_hot_join
+
     keys = [key] if isinstance(key, str) else list(key)
     base_keys = base.select(*keys).distinct()
-    kept_override = override.join(base_keys, keys, "left_semi")
+    kept_override = split_hot_join(override, base_keys, keys, "left_semi", hot=hot)
     override_keys = kept_override.select(*keys).distinct()
     kept_base = base.join(override_keys, keys, "left_anti")
     return kept_base, kept_override

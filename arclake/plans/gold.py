@@ -226,9 +226,9 @@ def refresh(spark, pages: dict[str, DataFrame], ts: int, out_root: str, run_date
     from arclake.sources.storage import read_snapshot, write_snapshot
 
     write_snapshot(silver_characters(pages["character_pages"], ts, run_date), out_root, "silver_characters", ts)
-    entries, chosen = parsed_events(pages["event_pages"], pages["roster_pages"], ts)
+    entries, chosen, hot = parsed_events(pages["event_pages"], pages["roster_pages"], ts)
     write_snapshot(silver_events_from(entries, chosen, run_date), out_root, "silver_events", ts)
-    write_snapshot(bridge_rows(entries, chosen), out_root, "event_character_bridge", ts)
+    write_snapshot(bridge_rows(entries, chosen, hot=hot), out_root, "event_character_bridge", ts)
 
     chars = read_snapshot(spark, out_root, "silver_characters", ts)
     bridge = read_snapshot(spark, out_root, "event_character_bridge", ts).drop("uploaded_at")

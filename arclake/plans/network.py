@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from arclake.operators import graph
 from arclake.operators.ranking import restrict_to
+from arclake.operators.skew import split_hot_join
 
 #: Events with more members than this are handled as heavy groups in pair
 #: counting: their member pairs are never enumerated.
@@ -41,7 +42,7 @@ def top_partners(bridge: DataFrame, top: DataFrame, n: int = 5) -> DataFrame:
     """
     m = memberships(bridge)
     subjects = restrict_to(m, top, "character_id", "id").select("event_id", F.col("character_id").alias("subject"))
-    partners = subjects.join(m, "event_id").where(F.col("character_id") != F.col("subject"))
+    partners = split_hot_join(m, subjects, ["event_id"]).where(F.col("character_id") != F.col("subject"))
     counts = partners.groupBy("subject", F.col("character_id").alias("partner_id")).agg(
         F.count(F.lit(1)).alias("shared_events")
     )

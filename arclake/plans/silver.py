@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from arclake.functions.dates import days_between, parse_event_date
 from arclake.functions.ids import id_after, roster_file_event_id, roster_file_page
 from arclake.operators.nested import nest, prefer_override
+from arclake.operators.skew import hot_keys, split_hot_join
 from arclake.schemas import CHARACTER_RECORD, EVENT_RECORD, ROSTER_RECORD
 from arclake.sources.pages import used_records
 
@@ -158,12 +159,13 @@ def roster_page_members(roster_pages: DataFrame, ts: int | None) -> DataFrame:
     return roster_columns(used_records(roster_pages, ROSTER_RECORD, ts, keep=("uploaded_at", "file_name"), copies=True))
 
 
-def choose_members(embedded: DataFrame, overflow: DataFrame) -> DataFrame:
+def choose_members(embedded: DataFrame, overflow: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Chosen rosters from embedded and overflow member rows (both with
-    ``uploaded_at, event_id, character_name, character_id``)."""
+    ``uploaded_at, event_id, character_name, character_id``); ``hot`` lists
+    events with very many overflow rows, joined by broadcast."""
     embedded = embedded.select("uploaded_at", "event_id", *MEMBER_FIELDS)
     overflow = overflow.select("uploaded_at", "event_id", *MEMBER_FIELDS)
-    kept_embedded, kept_overflow = prefer_override(embedded, overflow, ["uploaded_at", "event_id"])
+    kept_embedded, kept_overflow = prefer_override(embedded, overflow, ["uploaded_at", "event_id"], hot=hot)
     return kept_embedded.withColumn("source", F.lit("embedded")).unionByName(
         kept_overflow.withColumn("source", F.lit("overflow"))
     )
@@ -213,10 +215,17 @@ def silver_events(event_pages: DataFrame, roster_pages: DataFrame, ts: int, run_
     )
 
 
-def bridge_rows(entries: DataFrame, members: DataFrame, with_snapshot: bool = False) -> DataFrame:
-    """Membership rows from event entries and chosen member rows."""
+def bridge_rows(entries: DataFrame, members: DataFrame, with_snapshot: bool = False,
+                hot: DataFrame | None = None) -> DataFrame:
+    """Membership rows from event entries and chosen member rows.
+
+    Events with very many members (the crossover event) are joined to their
+    entry rows by broadcast, the rest by a shuffle join; ``hot`` may pass
+    those events when they are already known.
+    """
     dates = entries.select("uploaded_at", F.col("id").alias("event_id"), "start_date", "end_date")
-    return dates.join(members, ["uploaded_at", "event_id"]).select(
+    joined = split_hot_join(members, dates, ["uploaded_at", "event_id"], hot=hot)
+    return joined.select(
         *(["uploaded_at"] if with_snapshot else []),
         "event_id",
         "character_id",
@@ -265,8 +274,8 @@ def silver_events_job(spark, tables_dir: str, ts: int | None = None, run_date=No
     """Silver events of one snapshot, with their chosen rosters."""
     from arclake.sources.tables import load
 
-    entries, chosen = parsed_events(load(spark, tables_dir, "event_pages"), load(spark, tables_dir, "roster_pages"),
-                                    _ts(spark, tables_dir, ts))
+    entries, chosen, _ = parsed_events(load(spark, tables_dir, "event_pages"),
+                                       load(spark, tables_dir, "roster_pages"), _ts(spark, tables_dir, ts))
     return silver_events_from(entries, chosen, run_date)
 
 
@@ -297,9 +306,9 @@ def event_rosters_job(spark, tables_dir: str, ts: int | None = None) -> DataFram
 
 
 def parsed_events(event_pages: DataFrame, roster_pages: DataFrame, ts: int | None,
-                  columns: tuple[str, ...] | None = None) -> tuple[DataFrame, DataFrame]:
-    """``(entries, chosen)``: event entries and chosen member rows, with each
-    page table parsed exactly once.
+                  columns: tuple[str, ...] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(entries, chosen, hot)``: event entries, chosen member rows and the
+    events with very many members, with each page table parsed exactly once.
 
     Choosing rosters reads the member rows several times (keys for the
     override, then the kept rows), so the parsed event entries (only
@@ -317,16 +326,18 @@ def parsed_events(event_pages: DataFrame, roster_pages: DataFrame, ts: int | Non
         .unionByName(roster_page_members(roster_pages, ts).select("uploaded_at", "event_id", *MEMBER_FIELDS,
                                                                   F.lit(True).alias("overflow")))
     )
-    return entries, choose_members(members.where(~F.col("overflow")), members.where(F.col("overflow")))
+    hot = materialize(hot_keys(members, ["uploaded_at", "event_id"]))
+    chosen = choose_members(members.where(~F.col("overflow")), members.where(F.col("overflow")), hot)
+    return entries, chosen, hot
 
 
 def materialized_bridge(event_pages: DataFrame, roster_pages: DataFrame, ts: int | None,
                         with_snapshot: bool = False) -> DataFrame:
     """The membership bridge with each page table parsed exactly once; the
     bridge itself is a cheap join over the checkpointed parsed rows."""
-    entries, chosen = parsed_events(event_pages, roster_pages, ts,
-                                    ("uploaded_at", "id", "start_date", "end_date", "characters"))
-    return bridge_rows(entries, chosen, with_snapshot)
+    entries, chosen, hot = parsed_events(event_pages, roster_pages, ts,
+                                         ("uploaded_at", "id", "start_date", "end_date", "characters"))
+    return bridge_rows(entries, chosen, with_snapshot, hot)
 
 
 def silver_events_from(entries: DataFrame, chosen: DataFrame, run_date=None) -> DataFrame:
