@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arclake.operators.skew import hot_keys, split_hot_join
+from arclake.operators.skew import known_hot_keys, split_hot_join
 from arclake.session import checkpoint_root
 
 
@@ -30,7 +30,7 @@ def _stable(df: DataFrame) -> DataFrame:
 def _hot(m: DataFrame, group: str, member: str) -> tuple[DataFrame, DataFrame]:
     """Groups and members with very many membership rows, found once and
     joined by broadcast in every round (see :mod:`arclake.operators.skew`)."""
-    return _stable(hot_keys(m, [group])), _stable(hot_keys(m, [member]))
+    return known_hot_keys(m, [group]), known_hot_keys(m, [member])
 
 
 def connected_components(edges: DataFrame, group: str = "event_id", member: str = "character_id",

@@ -39,17 +39,31 @@ def hot_keys(big: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -
     return big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows).select(*keys)
 
 
+def known_hot_keys(big: DataFrame, keys: Sequence[str], hot_rows: int | None = None):
+    """Hot keys of ``big``, materialised once; ``False`` when there are none,
+    which lets every later join take the plain path."""
+    from arclake.session import materialize
+
+    hot = materialize(hot_keys(big, keys, hot_rows))
+    return False if hot.isEmpty() else hot
+
+
 def split_hot_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-                   hot_rows: int | None = None, hot: DataFrame | None = None) -> DataFrame:
+                   hot_rows: int | None = None, hot=None) -> DataFrame:
     """``big.join(small, keys, how)`` with hot keys joined by broadcast.
 
     ``how`` is one that keeps ``big`` on the left (inner, left, left_semi,
     left_anti), so the union of the hot and the cold parts is the whole
-    result.  ``hot`` may pass keys found once for several joins.
+    result.  ``hot`` may pass keys found once for several joins
+    (:func:`known_hot_keys`); ``False`` means none are hot and gives the
+    plain join.
     """
     keys = list(keys)
-    hot = hot_keys(big, keys, hot_rows) if hot is None else hot.select(*keys)
-    hot_b = F.broadcast(hot)
+    if hot is None:
+        hot = known_hot_keys(big, keys, hot_rows)
+    if hot is False:
+        return big.join(small, keys, how)
+    hot_b = F.broadcast(hot.select(*keys))
     big_hot = big.join(hot_b, keys, "left_semi")
     big_cold = big.join(hot_b, keys, "left_anti")
     small_hot = small.join(hot_b, keys, "left_semi")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from arclake.functions.dates import days_between, parse_event_date
 from arclake.functions.ids import id_after, roster_file_event_id, roster_file_page
 from arclake.operators.nested import nest, prefer_override
-from arclake.operators.skew import hot_keys, split_hot_join
+from arclake.operators.skew import known_hot_keys, split_hot_join
 from arclake.schemas import CHARACTER_RECORD, EVENT_RECORD, ROSTER_RECORD
 from arclake.sources.pages import used_records
 
@@ -326,7 +326,7 @@ def parsed_events(event_pages: DataFrame, roster_pages: DataFrame, ts: int | Non
         .unionByName(roster_page_members(roster_pages, ts).select("uploaded_at", "event_id", *MEMBER_FIELDS,
                                                                   F.lit(True).alias("overflow")))
     )
-    hot = materialize(hot_keys(members, ["uploaded_at", "event_id"]))
+    hot = known_hot_keys(members, ["uploaded_at", "event_id"])
     chosen = choose_members(members.where(~F.col("overflow")), members.where(F.col("overflow")), hot)
     return entries, chosen, hot
 
