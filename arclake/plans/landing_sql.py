@@ -31,7 +31,7 @@ LATEST_PAGE_ATTEMPTS_SQL = (
     "WITH"
     + ALL_PAGES_CTE
     + """
-SELECT table_name, uploaded_at, file_name, page, fetch_id, fetched_at, http_status, body,
+SELECT table_name, uploaded_at, file_name, page, fetch_id, CAST(fetched_at AS TIMESTAMP) AS fetched_at, http_status, body,
        CAST(attempts AS BIGINT) AS attempts, good
 FROM latest
 """
