@@ -15,12 +15,40 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+_SNAPSHOT_CACHE: dict[tuple, list[int]] = {}
+
+
+def _table_version(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> tuple:
+    """Size and modification time of the files of some tables, so cached
+    facts about them are dropped as soon as a table changes."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    version = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            version.append((name, None))
+            continue
+        for status in fs.listStatus(path):
+            version.append((name, status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(version)
+
+
 def snapshots_with_events(spark: SparkSession, tables_dir: str) -> list[int]:
     """Snapshots that hold both character pages and event pages, ascending.
 
     One small aggregate over the ``uploaded_at`` column of the two tables;
     only the distinct snapshot ids reach the driver: a handful of values.
+    The answer is kept while the two tables' files stay the same.
     """
+    key = (tables_dir, _table_version(spark, tables_dir, ("character_pages", "event_pages")))
+    if key not in _SNAPSHOT_CACHE:
+        _SNAPSHOT_CACHE[key] = _snapshots_with_events(spark, tables_dir)
+    return list(_SNAPSHOT_CACHE[key])
+
+
+def _snapshots_with_events(spark: SparkSession, tables_dir: str) -> list[int]:
     chars = load(spark, tables_dir, "character_pages").select("uploaded_at", F.lit(1).alias("table"))
     events = load(spark, tables_dir, "event_pages").select("uploaded_at", F.lit(2).alias("table"))
     both = (
