@@ -80,11 +80,21 @@ def pages_without_records(pages: DataFrame, ts: int) -> DataFrame:
     """Landed files of snapshot ``ts`` whose current response yields no record.
 
     Reported after a silver build so a failed or empty page is visible.
+    Bodies are classified where they are read; only narrow attempt rows
+    meet in the latest-attempt aggregate.
     """
-    from arclake.plans.landing import latest_page_attempts
+    from arclake.plans.landing import _latest, classified_attempts
+    from arclake.sources.pages import in_snapshot
 
-    latest = latest_page_attempts({"pages": pages.where(F.col("uploaded_at") == ts)})
-    return latest.where(~F.col("good")).select("file_name", "page", "http_status", "fetch_id")
+    attempts = classified_attempts(in_snapshot(pages, ts))
+    latest = _latest(attempts, ["uploaded_at", "file_name"], ["page", "http_status", "good", "records"])
+    empty = ~F.col("latest.good") | (F.col("latest.records") == 0)
+    return latest.where(empty).select(
+        "file_name",
+        F.col("latest.page").alias("page"),
+        F.col("latest.http_status").alias("http_status"),
+        F.col("latest.fetch_id").alias("fetch_id"),
+    )
 
 
 # ---------------------------------------------------------------- events

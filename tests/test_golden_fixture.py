@@ -73,3 +73,8 @@ def test_metrics_long_keeps_nulls(pages, bridge):
     assert {(r.metric, r.value) for r in rows if r.character_id is None} == {
         ("comics_available", 30), ("events_available", 0), ("stories_available", 5), ("series_available", 1)
     }
+
+
+def test_pages_without_records(pages):
+    rows = silver.pages_without_records(pages["character_pages"], TS).collect()
+    assert [(r.file_name, r.page, r.http_status, r.fetch_id) for r in rows] == [("characters_2.json", 2, 200, 5)]
