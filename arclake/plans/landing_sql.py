@@ -106,3 +106,19 @@ WHERE NOT EXISTS (SELECT 1 FROM done d WHERE d.uploaded_at = plan.uploaded_at AN
                   AND d.file_name = plan.endpoint || '_' || CAST(plan.page AS VARCHAR) || '.json')
 """
 )
+
+LANDING_ALERTS_SQL = (
+    "WITH report AS ("
+    + LANDING_INTEGRITY_REPORT_SQL
+    + ")\nSELECT * FROM report WHERE coalesce(missing_pages, 0) > 0 OR landed_pages > good_pages\n"
+)
+
+QUARANTINED_PAGE_BODIES_SQL = (
+    "WITH"
+    + ALL_PAGES_CTE
+    + """
+SELECT table_name, fetch_id, uploaded_at, file_name, page, http_status, outcome AS reason,
+       CAST(fetched_at AS TIMESTAMP) AS fetched_at, body
+FROM latest WHERE outcome <> 'ok'
+"""
+)

@@ -1,7 +1,7 @@
 """DuckDB statements of the data-quality jobs (default snapshot), used to check them."""
 
 from arclake.plans.gold_sql import GOLD_CTES
-from arclake.plans.silver_sql import EVENT_CTES
+from arclake.plans.silver_sql import EVENT_CTES, SNAPSHOT_CTE
 
 ROSTER_COMPLETENESS_SQL = (
     "WITH"
@@ -114,3 +114,20 @@ SELECT id, start_raw, end_raw, start_date, end_date,
 FROM ev
 """
 )
+
+EVENT_DATE_QUARANTINE_SQL = "SELECT * FROM (" + EVENT_DATE_QUALITY_SQL + ") WHERE issue <> 'ok'\n"
+
+EMPTY_CHARACTER_PAGES_SQL = (
+    "WITH"
+    + SNAPSHOT_CTE
+    + """,
+cur AS (
+  SELECT * FROM character_pages WHERE uploaded_at = (SELECT ts FROM snap)
+  QUALIFY row_number() OVER (PARTITION BY uploaded_at, file_name ORDER BY fetched_at DESC, fetch_id DESC) = 1
+)
+SELECT file_name, page, http_status, fetch_id FROM cur
+WHERE NOT coalesce(http_status = 200 AND json_valid(body)
+                   AND (CASE WHEN json_valid(body) THEN json_type(body, '$.data.results') END) = 'ARRAY', false)
+   OR json_array_length(CASE WHEN json_valid(body) THEN body END, '$.data.results') = 0
+"""
+)
