@@ -15,9 +15,12 @@ heavy ones, handled through each member's small set of heavy groups.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arclake.operators.components import star_components
 from arclake.operators.skew import known_hot_keys, split_hot_join
 from arclake.session import checkpoint_root
 
@@ -33,32 +36,23 @@ def _hot(m: DataFrame, group: str, member: str) -> tuple[DataFrame, DataFrame]:
     return known_hot_keys(m, [group]), known_hot_keys(m, [member])
 
 
-def connected_components(edges: DataFrame, group: str = "event_id", member: str = "character_id",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, group: str = "event_id", member: str = "character_id") -> DataFrame:
     """``member, component``: the smallest member id reachable through
-    shared groups.  Min-label propagation over the bipartite graph; the
-    number of rounds is the graph's diameter in member hops."""
+    shared groups.  Every member is linked to its group's smallest member,
+    which connects the same members as all pairs would, and the links are
+    contracted in rounds that grow with the logarithm of the longest chain."""
     checkpoint_root(edges.sparkSession)
     m = _stable(edges.select(group, member).where(F.col(member).isNotNull()).distinct())
-    hot_g, hot_m = _hot(m, group, member)
-    labels = _stable(m.select(member).distinct().withColumn("label", F.col(member)))
-    for _ in range(max_rounds):
-        group_label = split_hot_join(m, labels, [member], hot=hot_m).groupBy(group).agg(
-            F.min("label").alias("glabel"))
-        offered = split_hot_join(m, group_label, [group], hot=hot_g).groupBy(member).agg(
-            F.min("glabel").alias("offer"))
-        new = labels.join(offered, member, "left").select(
-            member, F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("moved")
-        )
-        new = _stable(new)
-        if new.where(F.col("moved")).limit(1).count() == 0:
-            return new.select(member, F.col("label").alias("component"))
-        labels = new.select(member, "label")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    smallest = m.groupBy(group).agg(F.min(member).alias("first_member"))
+    links = split_hot_join(m, smallest, [group]).select(F.col(member).alias("a"), F.col("first_member").alias("b"))
+    found = star_components(links).select(F.col("node").alias(member), "component")
+    return (
+        m.select(member).distinct().join(found, member, "left")
+        .select(member, F.coalesce("component", member).alias("component"))
+    )
 
 
-def hops_from(edges: DataFrame, source: int, group: str = "event_id", member: str = "character_id",
-              max_rounds: int = 1000) -> DataFrame:
+def hops_from(edges: DataFrame, source: int, group: str = "event_id", member: str = "character_id") -> DataFrame:
     """``member, hops``: least number of shared-group links from ``source``.
 
     Breadth-first search: each round expands the frontier to the groups of
@@ -71,7 +65,7 @@ def hops_from(edges: DataFrame, source: int, group: str = "event_id", member: st
     visited = _stable(frontier.withColumn("hops", F.lit(0)))
     seen_groups = None
     frontier = visited.select(member)
-    for hop in range(1, max_rounds + 1):
+    for hop in itertools.count(1):
         groups = split_hot_join(m, frontier, [member], "left_semi", hot=hot_m).select(group).distinct()
         if seen_groups is not None:
             groups = groups.join(seen_groups, group, "left_anti")
@@ -88,11 +82,10 @@ def hops_from(edges: DataFrame, source: int, group: str = "event_id", member: st
         visited = _stable(visited.unionByName(reached.withColumn("hops", F.lit(hop))))
         seen_groups = groups if seen_groups is None else _stable(seen_groups.unionByName(groups))
         frontier = reached
-    raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
 def weighted_pagerank(edges: DataFrame, group: str = "event_id", member: str = "character_id",
-                      damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 200) -> DataFrame:
+                      damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """PageRank over the member graph weighted by shared groups, computed
     from the membership rows without materialising member pairs.
 
@@ -119,7 +112,7 @@ def weighted_pagerank(edges: DataFrame, group: str = "event_id", member: str = "
         return nodes.select(member, F.lit(None).cast("double").alias("rank"))
     rank = _stable(nodes.select(member, "out_weight", "n_groups", F.lit(1.0 / n).alias("rank")))
     dangling = rank.where(F.col("out_weight") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         share = rank.select(
             member, "rank", "out_weight", "n_groups",
             F.when(F.col("out_weight") > 0, F.col("rank") / F.col("out_weight")).otherwise(F.lit(0.0)).alias("s"),
@@ -141,9 +134,8 @@ def weighted_pagerank(edges: DataFrame, group: str = "event_id", member: str = "
         ).first()
         dangling = stats["dangling"] or 0.0
         rank = new.select(member, "out_weight", "n_groups", F.col("new_rank").alias("rank"))
-        if stats["change"] is not None and stats["change"] < tol:
-            break
-    return rank.select(member, "rank")
+        if stats["change"] < tol:
+            return rank.select(member, "rank")
 
 
 def heavy_groups(members: DataFrame, group: str, member: str, heavy_threshold: int) -> tuple[DataFrame, DataFrame]:
