@@ -17,6 +17,9 @@ ARROW_TYPES = {
     "long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.large_string(),
     "boolean": pa.bool_(), "binary": pa.large_binary(), "array<double>": pa.list_(pa.float64()),
     "array<string>": pa.list_(pa.large_string()),
+    "array<struct<kind:string,start:int,end:int>>": pa.list_(
+        pa.struct([("kind", pa.large_string()), ("start", pa.int32()), ("end", pa.int32())])
+    ),
 }
 
 
@@ -58,3 +61,20 @@ def keep_rows(df: DataFrame, column: str, start: Callable[[], Callable[[list], l
                 yield part.filter(pa.array(keep(part.column(index).to_pylist()), type=pa.bool_()))
 
     return df.mapInArrow(run, df.schema)
+
+
+def replace_column(df: DataFrame, column: str, start: Callable[[], Callable[[list], list]],
+                   rows: int = SLICE_ROWS) -> DataFrame:
+    """``df`` with the strings of ``column`` replaced by the batch function's."""
+    ship_package(df.sparkSession)
+    index = df.columns.index(column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        convert = start()
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
+                new = pa.array(convert(part.column(index).to_pylist()), type=part.column(index).type)
+                yield part.set_column(index, part.schema.field(index), new)
+
+    return df.mapInArrow(run, df.schema)
