@@ -1,7 +1,8 @@
 """Text quality by votes of the nearest labelled documents.
 
 Texts become weighted counts of hashed byte n-grams, projected on the main
-directions of a sample (latent semantic analysis).  The labelled documents'
+directions of a sample (latent semantic analysis).  N-grams don't show a word
+said again and again, so the share of such words is one more number.  The labelled documents'
 vectors are sent to every task; each document is compared with all of them
 in blocks of exact cosine products, and its nearest neighbours' labels count
 by their similarity.
@@ -10,6 +11,7 @@ by their similarity.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -29,6 +31,8 @@ VOTERS = 4000
 NEIGHBOURS = 15
 #: Similarities count by this power, so that close neighbours prevail.
 SHARPNESS = 8
+#: Length of the repetition share beside the latent vector of length one.
+REPEATS_WEIGHT = 2.0
 
 
 def _counts(texts: list[str | None]) -> np.ndarray:
@@ -40,11 +44,22 @@ def _counts(texts: list[str | None]) -> np.ndarray:
     return np.log1p(rows)
 
 
+def _repeats(texts: list[str | None]) -> np.ndarray:
+    """The share of each text's words that equal the word before, as a column."""
+    words = [(text or "").split() for text in texts]
+    return np.array([[sum(map(eq, w, w[1:])) / max(1, len(w))] for w in words], np.float32).reshape(-1, 1)
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     size = np.linalg.norm(rows, axis=1, keepdims=True)
     return rows / np.where(size > 0, size, 1)
 
 
+def _vectors(counts: np.ndarray, repeats: np.ndarray, project: np.ndarray) -> np.ndarray:
+    """Vectors of length one whose products are the texts' similarities."""
+    return _unit(np.hstack([_unit(_unit(counts) @ project), REPEATS_WEIGHT * repeats]))
+
+
 @dataclass
 class QualityModel:
     """``project`` maps n-gram counts to latent vectors; ``voters`` are the
@@ -58,7 +73,7 @@ class QualityModel:
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """For each text the share of label 1 among its neighbours' votes."""
-        near = _unit(_unit(_counts(texts)) @ self.project) @ self.voters.T
+        near = _vectors(_counts(texts), _repeats(texts), self.project) @ self.voters.T
         if not near.size:
             return np.full(len(texts), self.usual)
         k = min(NEIGHBOURS, near.shape[1])
@@ -81,16 +96,17 @@ def fit_quality(labelled: DataFrame, voters: int = VOTERS) -> QualityModel:
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) < cut)
 
     def start():
-        return lambda ids, texts, labels: (ids, [r.tobytes() for r in _counts(texts)], labels)
+        return lambda ids, texts, labels: (ids, [r.tobytes() for r in _counts(texts)], _repeats(texts)[:, 0], labels)
 
-    schema = {"doc_id": "long", "counts": "binary", "quality": "int"}
+    schema = {"doc_id": "long", "counts": "binary", "repeats": "double", "quality": "int"}
     rows = map_columns(chosen, ["doc_id", "text", "quality"], schema, start).toPandas().sort_values(["doc_id", "quality"])
     counts = np.frombuffer(b"".join(rows["counts"]), np.float32).reshape(-1, 1 << GRAM_BITS)
     labels = rows["quality"].to_numpy(np.float64)
     usual = sizes.get(1, 0) / max(1, sum(sizes.values()))
     rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     project = rarity[:, None] * _directions(_unit(counts) * rarity)
-    return QualityModel(project, _unit(_unit(counts) @ project), labels, usual)
+    repeats = rows["repeats"].to_numpy(np.float32).reshape(-1, 1)
+    return QualityModel(project, _vectors(counts, repeats, project), labels, usual)
 
 
 def _directions(rows: np.ndarray) -> np.ndarray:
