@@ -10,16 +10,30 @@ from pyspark.sql import types as T
 
 from arclake.schemas import ANY_RECORD, envelope
 
+#: JSON as its standard has it.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def results_of(body: Column | str, record: T.StructType = ANY_RECORD) -> Column:
-    """``data.results`` of a response body parsed with a declared record schema.
 
-    Null unless the body is JSON with an array at ``data.results``: error
-    bodies, HTML, bodies cut short and null bodies all give null, so they
-    explode to no rows.
+def one_document(body: Column | str, schema: T.DataType) -> Column:
+    """The body parsed as ``schema``; null unless it is one JSON document.
+
+    Spark's parser stops after the first value and would overlook what
+    follows.  So the body is read as the first of two elements of an array:
+    further text or documents break the array or change its length.
     """
     col = F.col(body) if isinstance(body, str) else body
-    return F.from_json(col, envelope(record)).getField("data").getField("results")
+    pair = F.from_json(F.concat(F.lit("["), col, F.lit(",{}]")), T.ArrayType(schema), STRICT_JSON)
+    return F.when(F.size(pair) == 2, pair[0])
+
+
+def results_of(body: Column | str, record: T.DataType = ANY_RECORD) -> Column:
+    """``data.results`` of a response body parsed with a declared record schema.
+
+    Null unless the body is one JSON document with an array at
+    ``data.results``: error bodies, HTML, bodies cut short and null bodies all
+    give null, so they explode to no rows.
+    """
+    return one_document(body, envelope(record)).getField("data").getField("results")
 
 
 def is_good_page(http_status: Column | str, results: Column) -> Column:
@@ -46,7 +60,7 @@ def outcome(http_status: Column | str, body: Column | str, results: Column) -> C
         F.when(status.isNull() | text.isNull(), F.lit("timeout"))
         .when(status != 200, F.lit("http_error"))
         .when(results.isNotNull(), F.lit("ok"))
-        .when(F.try_parse_json(text).isNull(), F.lit("not_json"))
+        .when(one_document(text, T.StringType()).isNull() & (F.trim(text) != "null"), F.lit("not_json"))
         .otherwise(F.lit("no_results"))
     )
 

@@ -147,15 +147,16 @@ def approx_comics_quantiles(characters: DataFrame, accuracy: int = 10000) -> Dat
     return sketch.select(F.inline(rows))
 
 
-def approx_distinct_members_per_event(event_members: DataFrame, events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct members per event with a roster.
+def approx_distinct_members_per_event(event_members: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimate of distinct members per event with a roster, from sketches
+    with 2^``precision`` cells, which count small rosters exactly.
 
     Estimated from the flat member rows, so the crossover event's roster is
     sketched by many tasks in parallel and merged.
     """
-    listed = events.where(F.col("id").isNotNull()).select(F.col("id").alias("event_id")).distinct()
-    members = event_members.join(listed, "event_id", "left_semi")
-    return members.groupBy("event_id").agg(F.approx_count_distinct("character_id", rsd).alias("members"))
+    return event_members.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("character_id", precision)).alias("members")
+    )
 
 
 # ---------------------------------------------------------------- jobs
@@ -173,25 +174,29 @@ def _load(spark, tables_dir, name):
     return load(spark, tables_dir, name)
 
 
+def _events_and_members(spark, tables_dir, ts):
+    """Event entries and chosen members, each page table parsed once."""
+    from arclake.plans.silver import parsed_events
+
+    events, members, _ = parsed_events(
+        _load(spark, tables_dir, "event_pages"), _load(spark, tables_dir, "roster_pages"), _snap(spark, tables_dir, ts),
+        ("uploaded_at", "id", "start_date", "end_date", "characters"),
+    )
+    return events, members
+
+
 def active_events_per_year_job(spark, tables_dir: str, ts: int | None = None) -> DataFrame:
     """Dated events, and those with members, per calendar year."""
-    from arclake.plans.silver import event_entries, chosen_members
-
-    ts = _snap(spark, tables_dir, ts)
-    ev, ro = _load(spark, tables_dir, "event_pages"), _load(spark, tables_dir, "roster_pages")
-    with_members = chosen_members(ev, ro, ts).select(F.col("event_id").alias("id")).distinct()
-    entries = event_entries(ev, ts).select("id", "start_date", "end_date")
-    flagged = entries.join(with_members.withColumn("has_members", F.lit(True)), "id", "left")
+    events, members = _events_and_members(spark, tables_dir, ts)
+    with_members = members.select(F.col("event_id").alias("id")).distinct()
+    flagged = events.select("id", "start_date", "end_date").join(with_members.withColumn("has_members", F.lit(True)), "id", "left")
     return active_events_per_year(flagged.fillna(False, ["has_members"]))
 
 
 def event_size_histogram_job(spark, tables_dir: str, ts: int | None = None) -> DataFrame:
     """Roster size distribution of one snapshot's silver events."""
-    from arclake.plans.silver import chosen_members, event_entries
-
-    ts = _snap(spark, tables_dir, ts)
-    ev, ro = _load(spark, tables_dir, "event_pages"), _load(spark, tables_dir, "roster_pages")
-    return event_size_histogram(event_sizes(chosen_members(ev, ro, ts), event_entries(ev, ts)))
+    events, members = _events_and_members(spark, tables_dir, ts)
+    return event_size_histogram(event_sizes(members, events))
 
 
 def character_activity_per_year_job(spark, tables_dir: str, ts: int | None = None) -> DataFrame:
@@ -240,8 +245,4 @@ def approx_comics_quantiles_job(spark, tables_dir: str, ts: int | None = None) -
 
 def approx_distinct_members_per_event_job(spark, tables_dir: str, ts: int | None = None) -> DataFrame:
     """Approximate distinct members per event."""
-    from arclake.plans.silver import chosen_members, event_entries
-
-    ts = _snap(spark, tables_dir, ts)
-    ev, ro = _load(spark, tables_dir, "event_pages"), _load(spark, tables_dir, "roster_pages")
-    return approx_distinct_members_per_event(chosen_members(ev, ro, ts), event_entries(ev, ts))
+    return approx_distinct_members_per_event(_events_and_members(spark, tables_dir, ts)[1])

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arclake.plans.silver import COUNTERS, MEMBER_FIELDS
+from arclake.plans.silver import COUNTERS, bridge_rows, nested_rosters, parsed_events
+from arclake.sources.storage import read_current, write_current
 
 CHARACTER_FIELDS = ("name", "description", *COUNTERS)
 EVENT_FIELDS = ("title", "description", "roster", "start_date", "end_date")
@@ -56,20 +57,27 @@ def upsert(current: DataFrame | None, snapshot: DataFrame, fields: Sequence[str]
 def apply_snapshot(spark: SparkSession, store: str, snapshot: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Upsert a snapshot into the current table stored at ``store``.
 
-    The merged table is checkpointed (a reliable checkpoint in the cluster's
-    checkpoint folder) before it overwrites ``store``, so the write never
-    reads the files it replaces.
+    The merged table becomes a new version; until it is complete, and if
+    the stored one can't be read, the stored one stays as it is.
     """
-    from arclake.session import checkpoint_root
+    return write_current(upsert(read_current(spark, store), snapshot, fields), store)
 
-    checkpoint_root(spark)
-    try:
-        current = spark.read.parquet(store)
-    except Exception:  # first application: no table yet
-        current = None
-    merged = upsert(current, snapshot, fields).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(store)
-    return spark.read.parquet(store)
+
+def character_history(entries: DataFrame, fields: Sequence[str] = CHARACTER_FIELDS) -> DataFrame:
+    """Every version of each id over all snapshots, with its validity.
+
+    A version begins where an id's values differ from those in the last
+    earlier snapshot that has the id; snapshots without it change nothing.
+    Built from the snapshots alone, so late or repeated ones fall into place.
+    """
+    order = Window.partitionBy("id").orderBy("first_uploaded_at")
+    now, before = F.struct(*fields), F.lag(F.struct(*fields)).over(order)
+    changed = (F.row_number().over(order) == 1) | ~now.eqNullSafe(before)
+    starts = snapshot_state(entries, fields).withColumn("changed", changed).where("changed")
+    return starts.select(
+        "id", F.row_number().over(order).alias("version"), *fields, F.col("first_uploaded_at").alias("valid_from"),
+        F.lead("first_uploaded_at").over(order).alias("valid_to"),
+    )
 
 
 def _sizes(event_members: DataFrame) -> DataFrame:
@@ -78,16 +86,12 @@ def _sizes(event_members: DataFrame) -> DataFrame:
     )
 
 
-def event_entries_with_rosters(event_pages: DataFrame, roster_pages: DataFrame, ts: int | None) -> DataFrame:
-    """Silver event rows with page, position and size (``ts=None``: all snapshots)."""
-    from arclake.plans.silver import chosen_members, event_entries, nested_rosters
-
-    members = chosen_members(event_pages, roster_pages, ts)
-    entries = event_entries(event_pages, ts)
-    return (
-        entries.join(nested_rosters(members), ["uploaded_at", "id"], "left")
-        .join(_sizes(members), ["uploaded_at", "id"], "left")
-        .withColumn("size", F.coalesce("size", F.lit(0)).cast("bigint"))
+def sized_event_entries(event_pages: DataFrame, roster_pages: DataFrame, ts) -> DataFrame:
+    """Silver event rows with page, position and roster size, for one, several
+    or all snapshots (``None``), each page table parsed once."""
+    entries, members, _ = parsed_events(event_pages, roster_pages, ts)
+    return entries.join(_sizes(members), ["uploaded_at", "id"], "left").withColumn(
+        "size", F.coalesce("size", F.lit(0)).cast("bigint")
     )
 
 
@@ -211,10 +215,18 @@ def character_current_upsert_job(spark, tables_dir: str) -> DataFrame:
     return merge_states(snapshot_state(entries, CHARACTER_FIELDS), CHARACTER_FIELDS)
 
 
+def character_history_job(spark, tables_dir: str) -> DataFrame:
+    """All versions of every character."""
+    from arclake.plans.silver import character_entries
+
+    return character_history(character_entries(_load(spark, tables_dir, "character_pages"), None))
+
+
 def event_current_upsert_job(spark, tables_dir: str) -> DataFrame:
     """The current event table after applying every snapshot."""
-    events = event_entries_with_rosters(_load(spark, tables_dir, "event_pages"),
+    entries, members, _ = parsed_events(_load(spark, tables_dir, "event_pages"),
                                         _load(spark, tables_dir, "roster_pages"), None)
+    events = entries.join(nested_rosters(members), ["uploaded_at", "id"], "left")
     return merge_states(snapshot_state(events, EVENT_FIELDS), EVENT_FIELDS)
 
 
@@ -233,18 +245,20 @@ def event_snapshot_diff_job(spark, tables_dir: str, old_ts: int | None = None,
     """Event changes between two snapshots."""
     old_ts, new_ts = _pair(spark, tables_dir, old_ts, new_ts)
     ev, ro = _load(spark, tables_dir, "event_pages"), _load(spark, tables_dir, "roster_pages")
-    return event_snapshot_diff(event_entries_with_rosters(ev, ro, old_ts), event_entries_with_rosters(ev, ro, new_ts))
+    events = sized_event_entries(ev, ro, (old_ts, new_ts))
+    return event_snapshot_diff(events.where(F.col("uploaded_at") == old_ts), events.where(F.col("uploaded_at") == new_ts))
 
 
 def roster_membership_diff_job(spark, tables_dir: str, old_ts: int | None = None,
                                new_ts: int | None = None) -> DataFrame:
     """Roster joins and departures between two snapshots."""
-    from arclake.plans.silver import event_character_bridge, event_entries
-
     old_ts, new_ts = _pair(spark, tables_dir, old_ts, new_ts)
     ev, ro = _load(spark, tables_dir, "event_pages"), _load(spark, tables_dir, "roster_pages")
-    return roster_membership_diff(event_character_bridge(ev, ro, old_ts), event_character_bridge(ev, ro, new_ts),
-                                  event_entries(ev, old_ts), event_entries(ev, new_ts))
+    events, members, hot = parsed_events(ev, ro, (old_ts, new_ts),
+                                         ("uploaded_at", "id", "start_date", "end_date", "characters"))
+    bridge = bridge_rows(events, members, with_snapshot=True, hot=hot)
+    old, new = (F.col("uploaded_at") == ts for ts in (old_ts, new_ts))
+    return roster_membership_diff(bridge.where(old), bridge.where(new), events.where(old), events.where(new))
 
 
 def top_rank_changes_job(spark, tables_dir: str, old_ts: int | None = None, new_ts: int | None = None,
@@ -265,5 +279,5 @@ def snapshot_row_counts_job(spark, tables_dir: str) -> DataFrame:
 
     chars_pages, ev, ro = (_load(spark, tables_dir, n) for n in ("character_pages", "event_pages", "roster_pages"))
     snapshots = chars_pages.select("uploaded_at").unionByName(ev.select("uploaded_at")).distinct()
-    events = event_entries_with_rosters(ev, ro, None).select("uploaded_at", (F.col("size") > 0).alias("has_roster"))
+    events = sized_event_entries(ev, ro, None).select("uploaded_at", (F.col("size") > 0).alias("has_roster"))
     return snapshot_row_counts(character_entries(chars_pages, None), events, snapshots)

@@ -57,11 +57,11 @@ EVENT_RECORD = T.StructType(
 #: the id and name are used).
 ROSTER_RECORD = T.StructType([T.StructField("id", LONG), T.StructField("name", STR)])
 
-#: The smallest record shape, used when only the number of results matters.
-ANY_RECORD = T.StructType([T.StructField("id", LONG)])
+#: Entries of any type as text, used when only their number matters.
+ANY_RECORD = STR
 
 
-def envelope(record: T.StructType) -> T.StructType:
+def envelope(record: T.DataType) -> T.StructType:
     """The response envelope ``{data: {total, results: [record]}}``."""
     return T.StructType(
         [

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arclake.sources.storage import read_if_there
+
 #: Page number in a landed file name: the last number before ``.json``.
 PAGE_IN_FILE_NAME = r"_(\d+)\.json$"
 
@@ -29,10 +31,9 @@ def read_json_pages(spark: SparkSession, root: str, dataset: str, ts: int | None
     """
     base = f"{root.rstrip('/')}/{dataset}"
     path = base if ts is None else f"{base}/uploaded_at={int(ts)}"
-    try:
-        files = (spark.read.option("wholetext", True).option("pathGlobFilter", glob)
-                 .option("basePath", base).text(path))
-    except Exception:  # no such folder yet: an empty landing
+    reader = spark.read.option("wholetext", True).option("pathGlobFilter", glob).option("basePath", base)
+    files = read_if_there(lambda: reader.text(path))
+    if files is None:
         from arclake.schemas import PAGE_TABLE
 
         return spark.createDataFrame([], PAGE_TABLE)

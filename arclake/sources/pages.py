@@ -22,9 +22,14 @@ from arclake.functions.ids import roster_file_event_id, roster_file_page
 from arclake.functions.pages import attempt_order_key, fetch_id_of, results_of
 
 
-def in_snapshot(pages: DataFrame, ts: int | None) -> DataFrame:
-    """Restrict to one snapshot; the filter reaches the Parquet scan."""
-    return pages if ts is None else pages.where(F.col("uploaded_at") == F.lit(ts).cast("bigint"))
+def in_snapshot(pages: DataFrame, ts: int | tuple[int, ...] | None) -> DataFrame:
+    """Restrict to one snapshot, or to several; the filter reaches the
+    Parquet scan."""
+    if ts is None:
+        return pages
+    if isinstance(ts, tuple):
+        return pages.where(F.col("uploaded_at").isin(*ts))
+    return pages.where(F.col("uploaded_at") == F.lit(ts).cast("bigint"))
 
 
 def latest_attempts(pages: DataFrame) -> DataFrame:

@@ -8,10 +8,24 @@ empty, because it only replaces partitions that receive rows.)
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def read_if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` gives, or None if its path doesn't exist.  Every other
+    failure is raised, so an unreadable table never passes for an empty one."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def snapshot_path(root: str, table: str, ts: int) -> str:
     return f"{root.rstrip('/')}/{table}/uploaded_at={int(ts)}"
 
@@ -45,3 +59,28 @@ def write_landing(pages: DataFrame, root: str, dataset: str, ts: int) -> str:
     page; :mod:`arclake.sources.json_files` reads page-per-file folders.
     """
     return write_snapshot(pages, root, dataset, ts)
+
+
+def read_current(spark: SparkSession, store: str) -> DataFrame | None:
+    """The latest version of a table kept by :func:`write_current`, or None
+    before the first."""
+    versions = read_if_there(lambda: spark.read.parquet(f"{store.rstrip('/')}/versions"))
+    if versions is None:
+        return None
+    newest = versions.agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{store.rstrip('/')}/version-{newest}")
+
+
+def write_current(df: DataFrame, store: str) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``store``.
+
+    It goes to a folder of its own and counts only once it is complete and
+    listed, so ``df`` may read the current version and a stopped write
+    leaves that one in place.
+    """
+    spark, root = df.sparkSession, store.rstrip("/")
+    versions = read_if_there(lambda: spark.read.parquet(f"{root}/versions"))
+    version = 1 if versions is None else versions.agg(F.max("version")).first()[0] + 1
+    df.write.mode("overwrite").parquet(f"{root}/version-{version}")
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{root}/versions")
+    return spark.read.parquet(f"{root}/version-{version}")

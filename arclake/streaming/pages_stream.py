@@ -67,11 +67,12 @@ def write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
 
 def read_log(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFrame:
     """The whole attempt log (empty when no batch has run yet)."""
-    try:
-        df = spark.read.parquet(log_dir).drop("batch_id")
-        return df.withColumn("uploaded_at", F.col("uploaded_at").cast("bigint"))
-    except Exception:  # nothing written yet
+    from arclake.sources.storage import read_if_there
+
+    df = read_if_there(lambda: spark.read.schema(schema).parquet(log_dir))
+    if df is None:
         return spark.createDataFrame([], schema)
+    return df.select(*schema.names)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
@@ -250,13 +251,12 @@ def stream_active_characters_per_year(spark: SparkSession, event_source: str, ro
 
 def active_characters_view(spark: SparkSession, out_dir: str, event_source: str) -> DataFrame:
     """Current gold Q2 rows of every snapshot present in the event pages."""
-    from arclake.sources.storage import read_snapshot
+    from arclake.sources.storage import read_if_there, read_snapshot
 
     root = out_dir.rstrip("/")
     snapshots = spark.read.parquet(event_source).select("uploaded_at").distinct()
-    try:
-        gold = read_snapshot(spark, root, "gold_q2")
-    except Exception:  # no snapshot written yet
+    gold = read_if_there(lambda: read_snapshot(spark, root, "gold_q2"))
+    if gold is None:
         return snapshots.select("uploaded_at", F.lit(None).cast("int").alias("event_year"),
                                 F.lit(None).cast("bigint").alias("distinct_characters")).limit(0)
     return gold.join(snapshots, "uploaded_at", "left_semi").select("uploaded_at", "event_year", "distinct_characters")

@@ -106,3 +106,19 @@ def test_attempt_order_key_orders_like_the_pair(spark):
     ordered = [(r.t, r.f) for r in df.orderBy("k").collect()]
     assert ordered == sorted(rows)
     assert [r[0] for r in df.select(fetch_id_of(F.col("k"))).collect()] == [f for _, f in rows]
+
+
+def test_a_body_is_one_strict_json_document(spark):
+    from pyspark.sql import functions as F
+
+    from arclake.functions.pages import outcome, results_of
+
+    good = '{"data": {"total": 1, "results": [{"id": 1}]}}'
+    bodies = {
+        good: "ok", f" {good}\n": "ok", '{"data": {"results": [1, 2]}}': "ok", '{"data": {"results": {}}}': "no_results",
+        "null": "no_results", "[]": "no_results", f"{good} more": "not_json", good + good: "not_json", good + "]": "not_json",
+        good.replace('"', "'"): "not_json", good.replace("1,", "NaN,"): "not_json", good[:-1]: "not_json", "": "not_json",
+    }
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = rows.select("body", outcome(F.lit(200), "body", results_of("body")).alias("outcome"))
+    assert {r.body: r.outcome for r in got.collect()} == bodies
