@@ -84,16 +84,19 @@ class QualityModel:
         return np.clip(np.where(total > 0, share, self.usual), 0, 1)
 
 
-def fit_quality(labelled: DataFrame, voters: int = VOTERS) -> QualityModel:
-    """Learn from ``doc_id, text, quality`` (0 or 1; other rows aside), using
-    a hashed sample of about ``voters`` documents, half of each label as far
-    as there are."""
-    labelled = labelled.where(F.col("quality").isin(0, 1))
-    sizes = {r["quality"]: r["count"] for r in labelled.groupBy("quality").count().collect()}
+def fit_quality(docs: DataFrame, labels: DataFrame, voters: int = VOTERS) -> QualityModel:
+    """Learn from the texts of ``docs`` and ``labels`` (``doc_id, quality``; 0
+    or 1, other rows aside), using a hashed sample of about ``voters``
+    documents, half of each label as far as there are.
+
+    The sample is drawn from the labels, so no other text is moved."""
+    labels = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").dropDuplicates(["doc_id"])
+    sizes = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
     cut = F.lit(0)
     for label, size in sizes.items():
         cut = F.when(F.col("quality") == label, F.lit(min(2**31, 2**31 * (voters // 2) // size))).otherwise(cut)
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) < cut)
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) < cut)
+    chosen = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
     def start():
         return lambda ids, texts, labels: (ids, [r.tobytes() for r in _counts(texts)], _repeats(texts)[:, 0], labels)
@@ -130,8 +133,7 @@ def quality_job(spark, tables_dir: str) -> DataFrame:
     """Quality of ``documents``, learned from four fifths of ``labels``."""
     docs = load(spark, tables_dir, "documents")
     labels = load(spark, tables_dir, "labels").select("doc_id", "quality")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out(5, 0))
-    scored = score_quality(docs, fit_quality(labelled))
+    scored = score_quality(docs, fit_quality(docs, labels.where(~held_out(5, 0))))
     return scored.select(
         "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )

@@ -37,8 +37,8 @@ def test_odd_rows(spark, sf001):
     nothing = fit_languages(train.limit(0))
     assert {r.lang_pred for r in identify_languages(docs, nothing).collect()} == {"und"}
     labels = load(spark, sf001, "labels").select("doc_id", "quality")
-    for labelled in (train.join(labels, "doc_id"), train.join(labels, "doc_id").limit(0)):
-        scores = [r.score for r in score_quality(docs, fit_quality(labelled)).collect()]
+    for given in (labels, labels.limit(0)):
+        scores = [r.score for r in score_quality(docs, fit_quality(train, given)).collect()]
         assert len(scores) == len(rows) and all(0 <= s <= 1 for s in scores)
 
 
