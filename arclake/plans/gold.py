@@ -270,6 +270,9 @@ def refresh_from_api(spark, fetch_runs: DataFrame, ts: int, transport, landing_r
     latest probed runs of ``ts``, then refresh silver and gold from the
     landed pages.  Every stage writes before the next reads, so a rerun
     after a stop starts from the landed data of the finished stages.
+
+    For a new snapshot ``fetch_runs`` can be :func:`arclake.plans.ingest.start_runs`
+    of its listing URLs and keys.
     """
     from arclake.plans.ingest import fetch_character_pages, fetch_event_pages
     from arclake.plans.landing import latest_runs
