@@ -195,26 +195,23 @@ def shared_counts(edges: DataFrame, min_shared: int, group: str = "event_id", me
     )
     width = 1 if min_shared <= 1 else 2
     if width == 1:
-        keys = heavy.select(member, F.explode("heavy").alias("k1")).withColumn("k2", F.lit(None).cast("bigint"))
+        chosen = F.transform("heavy", lambda h: F.array(h))
     else:
-        pairs_of_heavy = F.expr(
+        chosen = F.expr(
             "flatten(transform(sequence(1, size(heavy)), i -> "
-            "transform(slice(heavy, i + 1, size(heavy)), h -> named_struct('k1', heavy[i - 1], 'k2', h))))"
+            "transform(slice(heavy, i + 1, size(heavy)), h -> array(heavy[i - 1], h))))"
         )
-        keys = heavy.select(member, F.explode(pairs_of_heavy).alias("k")).select(
-            member, F.col("k.k1").alias("k1"), F.col("k.k2").alias("k2")
-        )
-    x = keys.select("k1", "k2", F.col(member).alias("a"))
-    y = keys.select("k1", "k2", F.col(member).alias("b"))
+    keys = heavy.select(member, "heavy", F.explode(chosen).alias("key"))
+    x = keys.select("key", F.col(member).alias("a"), F.col("heavy").alias("ha"))
+    y = keys.select("key", F.col(member).alias("b"), F.col("heavy").alias("hb"))
+    # A pair meets once for every key it shares; it counts where that is the
+    # first of its shared heavy groups, so no repeats are left to remove.
+    both = F.array_intersect("ha", "hb")
     via_heavy = (
-        x.join(y, [x.k1.eqNullSafe(y.k1), x.k2.eqNullSafe(y.k2)])
-        .where(F.col("a") < F.col("b"))
-        .select("a", "b")
-        .distinct()
+        x.join(y, "key")
+        .where((F.col("a") < F.col("b")) & (F.slice(both, 1, width) == F.col("key")))
+        .select("a", "b", F.size(both).cast("bigint").alias("shared"))
         .join(via_light.select("a", "b"), ["a", "b"], "left_anti")
-        .join(a_sets, "a")
-        .join(b_sets, "b")
-        .select("a", "b", overlap().alias("shared"))
     )
     return via_light.unionByName(via_heavy).where(F.col("shared") >= min_shared)
 
@@ -232,13 +229,19 @@ def neighbour_counts(edges: DataFrame, group: str = "event_id", member: str = "c
     m = _stable(edges.select(group, member).where(F.col(member).isNotNull()).distinct())
     light, heavy = heavy_groups(m, group, member, heavy_threshold)
     light, heavy = _stable(light), _stable(heavy)
-    per_set = heavy.groupBy("heavy").agg(F.count(F.lit(1)).alias("cnt"))
-    set_keys = per_set.select("heavy", "cnt", F.explode("heavy").alias("h"))
+    # The members of a heavy group as bitmaps, one for each range of ids; a
+    # set's reach is the number of bits in the union of its groups' bitmaps.
+    bits = (
+        heavy.select(F.col(member).alias("id"), F.explode("heavy").alias("h"))
+        .groupBy("h", F.bitmap_bucket_number("id").alias("range"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("bits"))
+    )
     reach = (
-        set_keys.select(F.col("heavy").alias("s"), "h")
-        .join(set_keys.select(F.col("heavy").alias("t"), "cnt", "h"), "h")
-        .select("s", "t", "cnt")
-        .distinct()
+        heavy.select(F.col("heavy").alias("s")).distinct()
+        .select("s", F.explode("s").alias("h"))
+        .join(bits, "h")
+        .groupBy("s", "range")
+        .agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("cnt"))
         .groupBy("s")
         .agg(F.sum("cnt").alias("heavy_reach"))
     )

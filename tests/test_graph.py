@@ -109,3 +109,18 @@ def test_weighted_pagerank(edges):
     assert abs(sum(got.values()) - 1) < 1e-9
     for c in nodes:
         assert got[c] == pytest.approx(r[index[c]], rel=1e-6)
+
+
+def test_many_overlapping_large_groups(spark):
+    rng = np.random.default_rng(2)
+    rows = [(g, int(c)) for g in range(12) for c in rng.choice(90_000, 60, replace=False) // 600]
+    frame = spark.createDataFrame(rows, "event_id bigint, character_id bigint")
+    pairs = brute_pairs(rows)
+    got = {(r.a, r.b): r.shared for r in graph.shared_counts(frame, 2, heavy_threshold=10).collect()}
+    assert got == {k: v for k, v in pairs.items() if v >= 2}
+    degree = defaultdict(int)
+    for a, b in pairs:
+        degree[a] += 1
+        degree[b] += 1
+    counted = graph.neighbour_counts(frame, heavy_threshold=10).collect()
+    assert {r.character_id: r.degree for r in counted} == {c: degree[c] for _, c in rows}
