@@ -102,24 +102,36 @@ def character_career_span(bridge: DataFrame) -> DataFrame:
     )
 
 
+#: Counter values are ranked in ranges of 2^16, each by a task of its own.
+RANGE_BITS = 16
+
+
+def _value_ranks(values: DataFrame) -> DataFrame:
+    """``value, rank`` of distinct numbers, the greatest first: the place
+    within a range of values plus the number of values in greater ranges."""
+    placed = values.withColumn("range", F.shiftright("value", RANGE_BITS))
+    sizes = placed.groupBy("range").agg(F.count(F.lit(1)).alias("size"))
+    # one row per range here
+    greater = sizes.select("range", (F.sum("size").over(Window.orderBy(F.col("range").desc())) - F.col("size")).alias("greater"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy(F.col("value").desc()))
+    return placed.join(greater, "range").select("value", (F.col("greater") + place).alias("rank"))
+
+
 def character_metric_ranks(characters: DataFrame) -> DataFrame:
     """Dense rank of every id on each counter (greatest value first).
 
-    Ranks are computed over the distinct values of a counter (a few
-    thousand at most: counts of comics, events, stories, series), which
-    are ranked in one small window and joined back by value; the per-id
-    rows are never sorted in a single task.
+    The distinct values of a counter are ranked and joined back by value, so
+    the rows of the ids are never sorted in a single task.
     """
-    per_id = characters.where(F.col("id").isNotNull()).groupBy("id").agg(*[F.max(c).alias(c) for c in COUNTERS])
+    from arclake.session import materialize
+
+    per_id = materialize(characters.where(F.col("id").isNotNull()).groupBy("id").agg(*[F.max(c).alias(c) for c in COUNTERS]))
     out = per_id
     for counter in COUNTERS:
-        values = per_id.select(F.col(counter).alias("v")).where(F.col("v").isNotNull()).distinct()
-        ranked = values.select(
-            "v", F.dense_rank().over(Window.orderBy(F.col("v").desc())).alias("r")
-        )
+        ranks = _value_ranks(per_id.select(F.col(counter).alias("value")).where(F.col("value").isNotNull()).distinct())
         name = counter.replace("_available", "_rank")
-        out = out.join(ranked.withColumnRenamed("v", counter).withColumnRenamed("r", name), counter, "left")
-    return out.select("id", *[F.col(c.replace("_available", "_rank")).cast("int") for c in COUNTERS])
+        out = out.join(ranks.select(F.col("value").alias(counter), F.col("rank").cast("int").alias(name)), counter, "left")
+    return out.select("id", *[c.replace("_available", "_rank") for c in COUNTERS])
 
 
 def approx_active_characters_per_year(spans: DataFrame, rsd: float = 0.01) -> DataFrame:
