@@ -35,8 +35,12 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 #: Fingerprints that a leaf should hold.
 LEAF_ROWS = 2048
-#: Fingerprints that the trees' vantage points and boundaries are fitted on.
+#: Fingerprints that the trees' vantage points and boundaries are fitted on, at
+#: least, and for each leaf of a deep tree.
 SAMPLE_ROWS = 50_000
+SAMPLE_PER_LEAF = 4
+#: Trees aren't split further: 2**18 leaves need a sample of 8 MB.
+MAX_LEVELS = 18
 #: Fingerprints compared in one task at a time; larger leaves are cut up.
 BLOCK_ROWS = 8192
 
@@ -98,10 +102,10 @@ class VantageTree:
                 own = sample[:1]
             # of a few candidates, the point whose distances spread most
             tries = own[rng.integers(0, len(own), 8)]
-            spread = [np.bitwise_count((own ^ p) & mask).astype(np.int64) for p in tries]
-            best = max(range(len(tries)), key=lambda i: spread[i].std())
+            spread = np.bitwise_count((own ^ tries[:, None]) & mask).astype(np.int64)
+            best = spread.std(axis=1).argmax()
             self.point[node], far = tries[best], spread[best]
-            self.limit[node] = np.median(far)
+            self.limit[node] = np.partition(far, len(far) // 2)[len(far) // 2]
             if far.max() > far.min():
                 self.limit[node] = min(self.limit[node], far.max() - 1)
             held[2 * node + 1], held[2 * node + 2] = own[far <= self.limit[node]], own[far > self.limit[node]]
@@ -163,21 +167,20 @@ def close_links(distinct: DataFrame, max_bits: int = MAX_BITS, leaf_rows: int =
     """``a, b``: links between the distinct fingerprints ``bits`` that connect
     exactly those with a chain of steps of at most ``max_bits`` bits.
 
-    The trees' splits are fitted on at most about ``SAMPLE_ROWS``
-    fingerprints; every fingerprint is then placed.  Their depth follows the
-    number of fingerprints.  A leaf with more than ``block_rows`` rows (a large
+    The trees' splits are fitted on a hashed sample; every fingerprint is then
+    placed.  Their depth follows the number of fingerprints, up to
+    ``MAX_LEVELS``; beyond, leaves grow.  A leaf with more than ``block_rows`` rows (a large
     family of near copies) is cut into blocks, and every pair of blocks with
     home rows is compared by a task of its own.
     """
     spark = distinct.sparkSession
     ship_package(spark)
     n = distinct.count()
-    share = min(1.0, SAMPLE_ROWS / max(n, 1))
+    levels = min(MAX_LEVELS, max(0, int(np.ceil(np.log2(max(n, 1) / leaf_rows)))))
+    share = min(1.0, max(SAMPLE_ROWS, SAMPLE_PER_LEAF * 2**levels) / max(n, 1))
     cut = int(share * 2**32)
     chosen = distinct.where(F.pmod(F.xxhash64("bits"), F.lit(2**32)) < cut)
     sample = np.sort(chosen.toPandas()["bits"].to_numpy(dtype=np.int64)).view(np.uint64)
-    levels = max(0, int(np.ceil(np.log2(max(n, 1) / leaf_rows))))
-    levels = min(levels, 14)
     trees = [VantageTree(sample, mask, levels, seed=k) for k, mask in enumerate(HALVES)] if n else []
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +197,7 @@ def close_links(distinct: DataFrame, max_bits: int = MAX_BITS, leaf_rows: int =
 
     placed = materialize(distinct.select("bits").mapInArrow(place, "leaf bigint, bits bigint, home boolean"))
     sizes = placed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("blocks"))
-    # There are at most two trees of 2**14 leaves, so the sizes fit a broadcast.
+    # Two trees have at most 2**19 leaves, so the sizes fit a broadcast.
     cut_up = placed.join(F.broadcast(sizes), "leaf").withColumn(
         "block", F.pmod(F.xxhash64("bits"), F.col("blocks")).cast("int")
     )
