@@ -122,3 +122,36 @@ SELECT table_name, fetch_id, uploaded_at, file_name, page, http_status, outcome
 FROM latest WHERE outcome <> 'ok'
 """
 )
+
+RESPONSE_SCHEMA_CHECK_SQL = (
+    "WITH"
+    + ALL_PAGES_CTE
+    + """,
+fields (table_name, field, kinds) AS (
+  VALUES ('character_pages', 'id', ['BIGINT', 'UBIGINT']), ('character_pages', 'name', ['VARCHAR']),
+         ('character_pages', 'description', ['VARCHAR']), ('character_pages', 'comics.available', ['BIGINT', 'UBIGINT']),
+         ('character_pages', 'events.available', ['BIGINT', 'UBIGINT']),
+         ('character_pages', 'stories.available', ['BIGINT', 'UBIGINT']),
+         ('character_pages', 'series.available', ['BIGINT', 'UBIGINT']),
+         ('event_pages', 'id', ['BIGINT', 'UBIGINT']), ('event_pages', 'title', ['VARCHAR']),
+         ('event_pages', 'description', ['VARCHAR']), ('event_pages', 'start', ['VARCHAR']),
+         ('event_pages', 'end', ['VARCHAR']), ('event_pages', 'characters.available', ['BIGINT', 'UBIGINT']),
+         ('event_pages', 'characters.collectionURI', ['VARCHAR']), ('event_pages', 'characters.items', ['ARRAY']),
+         ('roster_pages', 'id', ['BIGINT', 'UBIGINT']), ('roster_pages', 'name', ['VARCHAR'])
+),
+entries AS (
+  SELECT table_name, uploaded_at, file_name, unnest(CAST(json_extract(body, '$.data.results') AS JSON[])) AS rec
+  FROM latest WHERE good
+),
+checked AS (
+  SELECT e.table_name, uploaded_at, file_name, field, kinds, json_type(rec, '$.' || field) AS found
+  FROM entries e JOIN fields f ON e.table_name = f.table_name
+)
+SELECT table_name, uploaded_at, field,
+       CASE WHEN found IS NULL THEN 'missing' WHEN found = 'NULL' THEN 'null' ELSE 'wrong_type' END AS problem,
+       count(*) AS entries, count(DISTINCT file_name) AS files
+FROM checked
+WHERE found IS NULL OR NOT list_contains(kinds, found)
+GROUP BY ALL
+"""
+)
