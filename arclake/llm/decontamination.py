@@ -1,6 +1,7 @@
 """Benchmark passages in documents, by q-gram counts and banded alignment.
 
-Benchmark items are cut into segments.  A text contains a segment when the
+Benchmark items are cut into overlapping segments, so that a quote counts
+wherever it begins in the item.  A text contains a segment when the
 two align with at most a twentieth of the segment's characters edited.  By the
 q-gram lemma such an alignment keeps a minimum number of shared q-grams, and
 its drift is bounded by the edits, so all of them lie in one of the
@@ -24,9 +25,11 @@ from arclake.sources.tables import load
 
 #: Characters in a q-gram: three runs of four.
 Q = 12
-#: A segment has this many characters, the last of an item up to twice as
-#: many.  Items of fewer than ``MIN_CHARS`` say too little to be searched for.
-SEGMENT_CHARS = 80
+#: A segment has this many characters, or all of a shorter item, and the next
+#: begins ``SEGMENT_STEP`` later: any 79 characters of an item hold a whole one.
+#: Items of fewer than ``MIN_CHARS`` say too little to be searched for.
+SEGMENT_CHARS = 64
+SEGMENT_STEP = 16
 MIN_CHARS = 40
 EDIT_SHARE = 0.05
 #: Benchmark characters indexed at a time (about 20 bytes each are sent to
@@ -117,9 +120,9 @@ class BenchmarkIndex:
             codes, _ = folded(text)
             if len(codes) < MIN_CHARS:
                 continue
-            count = max(1, len(codes) // SEGMENT_CHARS)
-            for k in range(count):
-                part = codes[k * SEGMENT_CHARS: (k + 1) * SEGMENT_CHARS if k + 1 < count else None]
+            last = max(0, len(codes) - SEGMENT_CHARS)
+            for at in [*range(0, last, SEGMENT_STEP), last]:
+                part = codes[at:at + SEGMENT_CHARS]
                 grams = _grams(part)
                 own.append(np.full(len(grams), len(segments), np.int32))
                 place.append(np.arange(len(grams), dtype=np.int32))
@@ -211,7 +214,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, block_chars: int =
     document row and benchmark item with at least one segment in its text.
 
     ``start`` and ``end`` (exclusive) are the code points between which the
-    item's segments were found; ``edits`` adds up theirs.  Null, empty and
+    item's segments were found; ``edits`` adds up theirs, so an edit counts in
+    each segment that it lies in.  Null, empty and
     very short texts contain nothing."""
     schema = {"doc_id": "long", "item_id": "long", "segments": "int", "edits": "int", "start": "int", "end": "int"}
 

@@ -44,6 +44,15 @@ def test_edited_copies_are_found():
     assert not any(index.find(sentence(rng, 400)) for _ in range(50))
 
 
+def test_quotes_from_any_place_are_found():
+    rng = random.Random(9)
+    items = [(i, sentence(rng, 60)) for i in range(20)]
+    index = BenchmarkIndex.build(items)
+    for item, text in items * 5:
+        at = rng.randint(0, len(text) - 81)
+        assert list(index.find(f"{sentence(rng, 50)} {text[at:at + 81]} {sentence(rng, 50)}")) == [item]
+
+
 @pytest.mark.parametrize("block", [1_000_000, 500])
 def test_documents(spark, block):
     rng = random.Random(8)
