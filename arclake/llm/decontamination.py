@@ -1,12 +1,12 @@
-"""Benchmark passages in documents, by q-gram counts and banded alignment.
+"""Benchmark passages in documents, by exact seeds and bit-parallel alignment.
 
 Benchmark items are cut into overlapping segments, so that a quote counts
-wherever it begins in the item.  A text contains a segment when the
-two align with at most a twentieth of the segment's characters edited.  By the
-q-gram lemma such an alignment keeps a minimum number of shared q-grams, and
-its drift is bounded by the edits, so all of them lie in one of the
-overlapping diagonal bands.  Only regions whose band reaches that count are
-aligned, within the band.
+wherever it begins in the item.  A text contains a segment when the two align
+with at most a tenth of the segment's characters edited, rounded up for whole
+segments.  A segment consists of pieces of eight characters, one more than the
+edits allowed, so one piece at least stays intact.  As the edits are fewer than
+the pieces, a piece beside an intact one has at most one edit, and thus an
+intact half.  Only places with such a pair are aligned.
 
 Letters count as lower case, and everything between letters and digits as
 one space.
@@ -15,6 +15,7 @@ one space.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,19 +24,26 @@ from pyspark.sql import functions as F
 from arclake.llm.batches import keep_rows, map_columns
 from arclake.sources.tables import load
 
-#: Characters in a q-gram: three runs of four.
-Q = 12
+#: Characters in a piece, and in half of one.
+PIECE = 8
+HALF = PIECE // 2
 #: A segment has this many characters, or all of a shorter item, and the next
 #: begins ``SEGMENT_STEP`` later: any 79 characters of an item hold a whole one.
 #: Items of fewer than ``MIN_CHARS`` say too little to be searched for.
 SEGMENT_CHARS = 64
 SEGMENT_STEP = 16
 MIN_CHARS = 40
-EDIT_SHARE = 0.05
-#: Benchmark characters indexed at a time (about 20 bytes each are sent to
+#: Benchmark characters indexed at a time (about 50 bytes each are sent to
 #: every task); more take further passes over the documents.
 BLOCK_CHARS = 1_000_000
 FILTER_BITS = 22
+#: Kinds of characters told apart while places are aligned in bulk.
+KINDS = 64
+#: Characters scanned and places aligned at a time.
+SCAN_CHARS = 500_000
+ALIGN_PLACES = 8192
+#: Stands between texts, and no text contains it.
+GAP = 0xFFFFFFFF
 
 _KNOWN = 0x20000
 
@@ -69,12 +77,12 @@ def _joined(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
     return left[: len(right)] * np.uint64(0x9E3779B97F4A7C15) + (right ^ (right >> np.uint64(29)))
 
 
-def _grams(codes: np.ndarray) -> np.ndarray:
-    """One 64-bit number per run of ``Q`` characters."""
+def _grams(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One 64-bit number per run of ``HALF`` and of ``PIECE`` characters."""
     one = codes.astype(np.uint64)
     two = _joined(one, one, 1)
-    four = _joined(two, two, 2)
-    return _joined(_joined(four, four, 4), four, 8)
+    half = _joined(two, two, 2)
+    return half, _joined(half, half, HALF)
 
 
 def align(segment: np.ndarray, text: np.ndarray, first: int, last: int) -> tuple[int, int]:
@@ -101,21 +109,20 @@ def align(segment: np.ndarray, text: np.ndarray, first: int, last: int) -> tuple
 
 @dataclass
 class BenchmarkIndex:
-    """Segments of benchmark items and the places of their q-grams."""
+    """Segments of benchmark items and the places of their pieces."""
 
     items: list[int]
     segments: list[tuple[int, np.ndarray]]  # place in ``items``, characters
-    grams: np.ndarray
-    first: np.ndarray
+    budget: np.ndarray  # edits allowed in each segment
+    grams: np.ndarray  # distinct pieces
+    first: np.ndarray  # their first entries in the following
     segment_of: np.ndarray
     place_of: np.ndarray
-    likely: np.ndarray
-    budget: np.ndarray  # edits allowed in each segment
-    needed: np.ndarray  # q-grams that they leave
+    beside: np.ndarray  # halves before and after the piece: far, near, near, far
 
     @classmethod
     def build(cls, rows: list[tuple[int, str]]) -> BenchmarkIndex:
-        segments, keys, own, place = [], [], [], []
+        segments, keys, own, place, beside = [], [], [], [], []
         for item, (_, text) in enumerate(rows):
             codes, _ = folded(text)
             if len(codes) < MIN_CHARS:
@@ -123,77 +130,163 @@ class BenchmarkIndex:
             last = max(0, len(codes) - SEGMENT_CHARS)
             for at in [*range(0, last, SEGMENT_STEP), last]:
                 part = codes[at:at + SEGMENT_CHARS]
-                grams = _grams(part)
-                own.append(np.full(len(grams), len(segments), np.int32))
-                place.append(np.arange(len(grams), dtype=np.int32))
-                keys.append(grams)
+                half, whole = _grams(part)
+                places = np.arange(0, len(part) - PIECE + 1, PIECE)
+                around = np.concatenate([np.zeros(PIECE, np.uint64), half, np.zeros(2 * PIECE, np.uint64)])
+                own.append(np.full(len(places), len(segments), np.int32))
+                place.append(places.astype(np.int32))
+                keys.append(whole[places])
+                beside.append(np.stack([around[places + d] for d in (0, HALF, 2 * PIECE, 2 * PIECE + HALF)], axis=1))
                 segments.append((item, part))
         every = np.concatenate([np.zeros(0, np.uint64), *keys])
         order = np.argsort(every, kind="stable")
         grams, first = np.unique(every[order], return_index=True)
-        likely = np.zeros(1 << FILTER_BITS, bool)
-        likely[grams >> np.uint64(64 - FILTER_BITS)] = True
         empty = np.zeros(0, np.int32)
-        sizes = np.array([len(part) for _, part in segments], np.int64)
-        budget = (sizes * EDIT_SHARE).astype(np.int64)
+        budget = np.array([len(part) // PIECE - 1 for _, part in segments], np.int64)
         return cls(
-            [i for i, _ in rows], segments, grams, np.append(first, len(every)),
-            np.concatenate([empty, *own])[order], np.concatenate([empty, *place])[order], likely,
-            budget, np.maximum(1, sizes - Q + 1 - Q * budget),
+            [i for i, _ in rows], segments, budget, grams, np.append(first, len(every)),
+            np.concatenate([empty, *own])[order], np.concatenate([empty, *place])[order],
+            np.concatenate([np.zeros((0, 4), np.uint64), *beside])[order],
         )
 
-    def regions(self, codes: np.ndarray) -> list[tuple[int, int]]:
-        """``(segment, band)`` with enough shared q-grams for an alignment."""
-        grams = _grams(codes)
-        at = np.flatnonzero(self.likely[grams >> np.uint64(64 - FILTER_BITS)])
-        fewest = self.needed.min(initial=len(codes))
-        if len(at) < fewest:
-            return []
-        slot = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
-        real = self.grams[slot] == grams[at]
+    @cached_property
+    def likely(self) -> np.ndarray:
+        """Whether a piece can begin with these ``FILTER_BITS``."""
+        likely = np.zeros(1 << FILTER_BITS, bool)
+        likely[self.grams >> np.uint64(64 - FILTER_BITS)] = True
+        return likely
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        return np.array([len(part) for _, part in self.segments], np.int64)
+
+    @cached_property
+    def kinds(self) -> np.ndarray:
+        """The kind of each character.  The most frequent ones have their own,
+        and the last is for those that no item contains."""
+        chars, counts = np.unique(np.concatenate([part for _, part in self.segments]), return_counts=True)
+        kinds = np.full(0x110001, KINDS - 1, np.uint8)
+        kinds[chars[np.argsort(-counts, kind="stable")]] = np.arange(len(chars)) % (KINDS - 1)
+        return kinds
+
+    @cached_property
+    def masks(self) -> np.ndarray:
+        """For each segment and kind, the bits of the places where it stands.
+        A segment's last character has the highest bit; below a short segment
+        the bits are set for every kind, so they cost nothing."""
+        masks = np.zeros((len(self.segments), KINDS), np.uint64)
+        for segment, (_, part) in enumerate(self.segments):
+            free = SEGMENT_CHARS - len(part)
+            bits = np.uint64(1) << np.arange(free, SEGMENT_CHARS, dtype=np.uint64)
+            np.bitwise_or.at(masks[segment], self.kinds[part], bits)
+            masks[segment] |= np.uint64((1 << free) - 1)
+        return masks.ravel()
+
+    def places(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Segments and where they would begin, for each piece that stands in
+        the text beside one with an intact half."""
+        half, whole = _grams(codes)
+        at = np.flatnonzero(self.likely[whole >> np.uint64(64 - FILTER_BITS)])
+        slot = np.minimum(np.searchsorted(self.grams, whole[at]), len(self.grams) - 1)
+        real = self.grams[slot] == whole[at]
         at, slot = at[real], slot[real]
-        if len(at) < fewest:
-            return []
         repeats = self.first[slot + 1] - self.first[slot]
         inner = np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats, repeats)
-        entry = np.repeat(self.first[slot], repeats) + inner
-        segment = self.segment_of[entry].astype(np.int64)
-        diagonal = np.repeat(at, repeats) - self.place_of[entry]
-        # each diagonal lies in two bands, each as wide as twice the edits
-        band = np.floor_divide(diagonal, self.budget[segment] + 1) + 2
-        room = len(codes) + 8
-        keys, counts = np.unique(np.concatenate([segment * room + band, segment * room + band - 1]), return_counts=True)
-        segment, band = keys // room, keys % room - 2
-        enough = counts >= self.needed[segment]
-        return list(zip(segment[enough].tolist(), band[enough].tolist()))
+        entry, at = np.repeat(self.first[slot], repeats) + inner, np.repeat(at, repeats)
+        segment = self.segment_of[entry]
+        beside = self.beside[entry]
+        enough = self.sizes[segment] < SEGMENT_CHARS
+        # of the piece beside, the near half is in place or the far one moved by an edit at most
+        for column, moves in enumerate([(-9, -8, -7), (-4,), (8,), (11, 12, 13)]):
+            for move in moves:
+                enough |= half[np.clip(at + move, 0, len(half) - 1)] == beside[:, column]
+        begin = at[enough] - self.place_of[entry[enough]] + SEGMENT_CHARS
+        begin, segment = np.divmod(np.unique(begin * len(self.segments) + segment[enough]), len(self.segments))
+        return segment, begin - SEGMENT_CHARS
+
+    def fewest_edits(self, kinds: np.ndarray, segment: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Edits between each segment and the text near ``begin``, and where
+        the aligned part ends.  Bit-parallel: the 64 bits of a number are one
+        column of the alignment's table, as differences between its rows."""
+        one, top = np.uint64(1), np.uint64(63)
+        row = segment * KINDS
+        slack = PIECE - 1
+        cost = self.sizes[segment]
+        up = ~np.uint64(0) << (SEGMENT_CHARS - cost).astype(np.uint64)
+        down = np.zeros(len(row), np.uint64)
+        cost = cost.astype(np.int8)
+        best, end = cost.copy(), begin.copy()
+        for step in range(-slack, SEGMENT_CHARS + slack):
+            at = begin + step
+            same = self.masks[row + kinds[np.clip(at, 0, len(kinds) - 1)]]
+            across = (((same & up) + up) ^ up) | same
+            more, less = down | ~(across | up), up & across
+            cost += (more >> top).astype(np.int8) - (less >> top).astype(np.int8)
+            more, less, same = more << one, less << one, same | down
+            up, down = less | ~(same | more), more & same
+            better = cost < best
+            best[better], end[better] = cost[better], at[better] + 1
+        return best, end
+
+    def segments_in(self, codes: np.ndarray, starts: np.ndarray) -> list[dict[int, tuple[int, int, int]]]:
+        """For each of the texts that begin at ``starts``, its segments with
+        their edits, start and end."""
+        best: list[dict[int, tuple[int, int, int]]] = [{} for _ in starts]
+        kinds = self.kinds[np.minimum(codes, len(self.kinds) - 1)]
+        segments, begins = self.places(codes)
+        for at in range(0, len(segments), ALIGN_PLACES):
+            segment = segments[at:at + ALIGN_PLACES]
+            cost, end = self.fewest_edits(kinds, segment, begins[at:at + ALIGN_PLACES])
+            near = np.flatnonzero(cost <= self.budget[segment])
+            near = near[np.argsort(cost[near], kind="stable")]
+            texts = np.searchsorted(starts, end[near], side="right") - 1
+            for text, k, least, until in zip(texts.tolist(), segment[near].tolist(), cost[near].tolist(), end[near].tolist()):
+                if k in best[text] and best[text][k][0] <= least:
+                    continue
+                part, budget = self.segments[k][1], int(self.budget[k])
+                start, edits = until - len(part), 0
+                if not np.array_equal(codes[start:until], part):
+                    # characters of one kind can differ, so the edits are counted again
+                    edits, until = align(part, codes, start - budget, start + budget)
+                    start = until - align(part[::-1], codes[:until][::-1], -budget, budget)[1]
+                if edits <= budget and (k not in best[text] or edits < best[text][k][0]):
+                    best[text][k] = (edits, start, until)
+        return best
+
+    def find_all(self, texts: list[str | None]) -> list[dict[int, tuple[int, int, int, int]]]:
+        """For each text the benchmark items in it, by their place in
+        ``items``: segments found, their edits, and the start and end of all
+        in the text."""
+        out: list[dict[int, tuple[int, int, int, int]]] = []
+        gap = np.full(PIECE, GAP, np.uint32)  # longer than any edits
+        while len(out) < len(texts):
+            parts, places, starts, size = [gap], [], [], PIECE
+            for text in texts[len(out):]:
+                codes, own = folded(text or "")
+                parts += [codes, gap]
+                places.append(own)
+                starts.append(size)
+                size += len(codes) + PIECE
+                if size > SCAN_CHARS:
+                    break
+            if not self.segments:
+                out += [{} for _ in starts]
+                continue
+            for own, start, best in zip(places, starts, self.segments_in(np.concatenate(parts), np.array(starts))):
+                found: dict[int, tuple[int, int, int, int]] = {}
+                for segment, (edits, low, high) in best.items():
+                    item = self.segments[segment][0]
+                    n, total, first, last = found.get(item, (0, 0, low, high))
+                    found[item] = (n + 1, total + edits, min(first, low), max(last, high))
+                out.append({
+                    i: (n, e, int(own[max(a - start, 0)]), int(own[min(b - start, len(own)) - 1]) + 1)
+                    for i, (n, e, a, b) in found.items()
+                })
+        return out
 
     def find(self, text: str | None) -> dict[int, tuple[int, int, int, int]]:
-        """Benchmark items in the text, by their place in ``items``: segments
-        found, their edits, and the start and end of all in the text."""
-        codes, places = folded(text or "")
-        if len(codes) < MIN_CHARS * (1 - EDIT_SHARE):
-            return {}
-        best: dict[int, tuple[int, int, int]] = {}
-        for segment, band in self.regions(codes):
-            if segment in best and best[segment][0] == 0:
-                continue
-            part, budget = self.segments[segment][1], int(self.budget[segment])
-            low, high = band * (budget + 1), (band + 2) * (budget + 1) - 1
-            same = next((d for d in range(max(low, 0), high + 1) if np.array_equal(codes[d:d + len(part)], part)), None)
-            if same is not None:
-                best[segment] = (0, same, same + len(part))
-                continue
-            edits, end = align(part, codes, low - budget, high + budget)
-            if edits <= budget and (segment not in best or edits < best[segment][0]):
-                size = len(codes)
-                back, until = align(part[::-1], codes[:end][::-1], -budget, budget)
-                best[segment] = (edits, end - until, end)
-        found: dict[int, tuple[int, int, int, int]] = {}
-        for segment, (edits, start, end) in best.items():
-            item = self.segments[segment][0]
-            n, total, low, high = found.get(item, (0, 0, len(places), 0))
-            found[item] = (n + 1, total + edits, min(low, start), max(high, end))
-        return {i: (n, e, int(places[a]), int(places[b - 1]) + 1) for i, (n, e, a, b) in found.items()}
+        """The benchmark items in one text, as in ``find_all``."""
+        return self.find_all([text])[0]
 
 
 def benchmark_indexes(benchmark: DataFrame, block_chars: int = BLOCK_CHARS):
@@ -224,7 +317,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, block_chars: int =
             def convert(ids, texts):
                 rows = [
                     (doc, index.value.items[item], *hit)
-                    for doc, text in zip(ids, texts) for item, hit in index.value.find(text).items()
+                    for doc, found in zip(ids, index.value.find_all(texts)) for item, hit in found.items()
                 ]
                 return tuple(zip(*rows)) or ([],) * len(schema)
 
@@ -241,7 +334,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, block_chars: int =
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The documents whose text contains no segment of a benchmark item."""
     for index in benchmark_indexes(benchmark, block_chars):
-        docs = keep_rows(docs, "text", lambda index=index: lambda texts: [not index.value.find(t) for t in texts])
+        docs = keep_rows(docs, "text", lambda index=index: lambda texts: [not found for found in index.value.find_all(texts)])
     return docs
 
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from arclake.llm.decontamination import BenchmarkIndex, align, benchmark_overlaps, drop_contaminated
+from arclake.llm.decontamination import BenchmarkIndex, align, benchmark_overlaps, drop_contaminated, folded
 
 
 def sentence(rng, words):
@@ -53,6 +53,38 @@ def test_quotes_from_any_place_are_found():
         assert list(index.find(f"{sentence(rng, 50)} {text[at:at + 81]} {sentence(rng, 50)}")) == [item]
 
 
+def test_copies_with_a_tenth_edited_are_found():
+    # Made-up passages, damaged on purpose: up to 6 edits in 64 characters, at any place and side by side.
+    rng = random.Random(10)
+    items = [(i, sentence(rng, 60)[:64 - i % 2 * 16].strip().ljust(64 - i % 2 * 16, "x")) for i in range(40)]
+    index = BenchmarkIndex.build(items)
+    for item, text in items * 5:
+        copy = list(text)
+        places = rng.sample(range(len(copy)), len(copy) // 10) if rng.random() < 0.7 else range(20, 20 + len(copy) // 10)
+        for at in places:
+            copy[at] = rng.choice(["", "q", copy[at] + "q"])
+        around = f"{sentence(rng, 9)} {''.join(copy)} {sentence(rng, 9)}"
+        found = index.find(around)
+        assert list(found) == [item]
+        assert found[item][1] == fewest_edits(folded(text)[0].tolist(), folded(around)[0].tolist())
+
+
+def test_passages_do_not_run_over_from_text_to_text():
+    rng = random.Random(11)
+    text = sentence(rng, 60)[:64]
+    index = BenchmarkIndex.build([(1, text)])
+    assert index.find_all([text[:32], text[32:], None, text, ""]) == [{}, {}, {}, {0: (1, 0, 0, 64)}, {}]
+
+
+def test_many_kinds_of_characters():
+    rng = random.Random(12)
+    letters = [chr(c) for c in range(0x4E00, 0x4F00)]  # more than are told apart in bulk
+    items = [(i, "".join(rng.choices(letters, k=100))) for i in range(20)]
+    index = BenchmarkIndex.build(items)
+    for item, text in items:
+        assert index.find("".join(rng.choices(letters, k=300)) + text[:50] + text[52:])[item][2:] == (300, 398)
+
+
 @pytest.mark.parametrize("block", [1_000_000, 500])
 def test_documents(spark, block):
     rng = random.Random(8)
