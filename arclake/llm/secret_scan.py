@@ -28,17 +28,32 @@ from arclake.sources.tables import load
 @dataclass(frozen=True)
 class SecretRule:
     """``pattern`` matches that are shorter than ``min_length`` don't count,
-    nor those with less than ``min_value`` characters after their ``head``."""
+    nor those with less than ``min_value`` characters after their ``head``.
+    A match goes on over the ``tail`` if that follows; as only matches are
+    searched for it, it may be long without multiplying the states."""
 
     kind: str
     pattern: str
     min_length: int = 0
     head: str = ""
     min_value: int = 0
+    tail: str = ""
 
 
 ASSIGN_HEAD = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 
+#: What follows a private key's first line: everything up to its last line or,
+#: where that is missing, header fields and lines of base64 characters.  Line
+#: ends can also be written as backslash and n.
+_BASE64 = "[A-Za-z0-9+/=]"
+_BETWEEN = r"""([\x09-\x0d\x20"'>#*|]|\\[nrt])"""
+_FIELD = r"[A-Za-z-]+:\x20*[A-Za-z0-9,-]+"
+KEY_TAIL = (
+    r"((-{0,4}[^-])*-----END ([A-Z0-9]+ )*PRIVATE KEY-----"
+    rf"|(({_BETWEEN}+{_FIELD})+{_BETWEEN}+|{_BETWEEN}*){_BASE64}{{20,}}({_BETWEEN}+{_BASE64}{{20,}})*"
+    rf"((\x0d?\x0a|\\n)\x20*{_BASE64}+)?)?"
+)
+
 #: Assigned credentials, access keys and long hex strings, then formats of
 #: widely used services and key files.  Lengths are tested after a match where
 #: that gives the same spans: counting them would multiply the states.
@@ -46,7 +61,7 @@ RULES = (
     SecretRule("assign", ASSIGN_HEAD + "[A-Za-z0-9+/_.=-]+", head=ASSIGN_HEAD, min_value=6),
     SecretRule("access", "AKIA[A-Z0-9]+", min_length=20),
     SecretRule("hex", "[0-9a-f]{12,}", min_length=24),
-    SecretRule("private_key", "-----BEGIN ([A-Z0-9]+ )*PRIVATE KEY-----"),
+    SecretRule("private_key", "-----BEGIN ([A-Z0-9]+ )*PRIVATE KEY-----", tail=KEY_TAIL),
     SecretRule("code_host_token", "gh[oprsu]_[A-Za-z0-9]+", min_length=40),
     SecretRule("chat_token", "xox[abprs]-[A-Za-z0-9-]+", min_length=24),
 )
@@ -73,7 +88,7 @@ class SecretScanner:
     def __init__(self, rules: tuple[SecretRule, ...] = RULES):
         self.rules = rules
         self.combined = compile_patterns([r.pattern for r in rules], anywhere=True)
-        self.forward = [compile_patterns([r.pattern]) for r in rules]
+        self.forward = [compile_patterns([r.pattern + r.tail]) for r in rules]
         self.backward = [compile_patterns([r.pattern], backwards=True) for r in rules]
         self.heads = [compile_patterns([r.head]) if r.head else None for r in rules]
 
