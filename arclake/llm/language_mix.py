@@ -134,7 +134,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language can be told."""
+    """The documents whose language can be told or, if the model has learned
+    none, all that have letters."""
+    if not model.languages:
+        return keep_rows(docs, "text", lambda: lambda texts: [bool(t and _LETTER.search(t)) for t in texts])
     return keep_rows(docs, "text", lambda: lambda texts: [bool(model.proportions(t)) for t in texts])
 
 

@@ -16,7 +16,8 @@ from arclake.sources.tables import load
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without letters."""
+    """Drop documents whose language can't be told: those without letters.
+    The same holds when no document has a label to learn from."""
     return language_mix.keep_identified(docs, language_mix.fit_languages(docs))
 
 

@@ -35,5 +35,11 @@ def test_each_stage_takes_effect(spark, tmp_path, sf001):
     assert docs.count() and left[4] <= left[3]
 
 
+def test_documents_without_any_label_stay(spark):
+    rows = [(1, "Some words.", None), (2, "日本", None), (3, "123 456", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1, 2}
+
+
 def test_run_over_tables(spark, sf001):
     assert corpus_pipeline.run(spark, sf001).count() > 300
