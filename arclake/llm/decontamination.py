@@ -6,7 +6,8 @@ with at most a tenth of the segment's characters edited, rounded up for whole
 segments.  A segment consists of pieces of eight characters, one more than the
 edits allowed, so one piece at least stays intact.  As the edits are fewer than
 the pieces, a piece beside an intact one has at most one edit, and thus an
-intact half.  Only places with such a pair are aligned.
+intact half.  Only places with such a pair are aligned.  Short items must stand
+in the text whole and unchanged, from word to word.
 
 Letters count as lower case, and everything between letters and digits as
 one space.
@@ -29,10 +30,14 @@ PIECE = 8
 HALF = PIECE // 2
 #: A segment has this many characters, or all of a shorter item, and the next
 #: begins ``SEGMENT_STEP`` later: any 79 characters of an item hold a whole one.
-#: Items of fewer than ``MIN_CHARS`` say too little to be searched for.
+#: Items of fewer than ``MIN_CHARS`` say too little to be told when edited.
+#: They are searched for as they are, from ``MIN_WORDS`` words and one piece up.
 SEGMENT_CHARS = 64
 SEGMENT_STEP = 16
 MIN_CHARS = 40
+MIN_WORDS = 3
+#: From here on scripts write words without spaces; each character counts as one.
+UNSPACED = 0x2E80
 #: Benchmark characters indexed at a time (about 50 bytes each are sent to
 #: every task); more take further passes over the documents.
 BLOCK_CHARS = 1_000_000
@@ -85,6 +90,17 @@ def _grams(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return half, _joined(half, half, HALF)
 
 
+def _words(codes: np.ndarray) -> int:
+    """Words of compared characters."""
+    return len("".join(map(chr, codes)).split()) + int((codes >= UNSPACED).sum())
+
+
+def _stands_alone(codes: np.ndarray, start: int, end: int) -> bool:
+    """Whether no word goes on over the start or the end of this part."""
+    ends = [(codes[start - 1], codes[start]), (codes[end - 1], codes[end])]
+    return all(a == 32 or b == 32 or a >= UNSPACED or b >= UNSPACED for a, b in ends)
+
+
 def align(segment: np.ndarray, text: np.ndarray, first: int, last: int) -> tuple[int, int]:
     """Fewest edits that turn the segment into a part of the text, and where
     that part ends, over alignments on diagonals ``first`` to ``last`` (text
@@ -125,7 +141,9 @@ class BenchmarkIndex:
         segments, keys, own, place, beside = [], [], [], [], []
         for item, (_, text) in enumerate(rows):
             codes, _ = folded(text)
-            if len(codes) < MIN_CHARS:
+            if len(codes) < MIN_CHARS:  # a mark at an end is no part of the words
+                codes = codes[int(codes[:1].sum() == 32):len(codes) - int(codes[-1:].sum() == 32)]
+            if len(codes) < PIECE or len(codes) < MIN_CHARS and _words(codes) < MIN_WORDS:
                 continue
             last = max(0, len(codes) - SEGMENT_CHARS)
             for at in [*range(0, last, SEGMENT_STEP), last]:
@@ -142,7 +160,7 @@ class BenchmarkIndex:
         order = np.argsort(every, kind="stable")
         grams, first = np.unique(every[order], return_index=True)
         empty = np.zeros(0, np.int32)
-        budget = np.array([len(part) // PIECE - 1 for _, part in segments], np.int64)
+        budget = np.array([len(part) // PIECE - 1 if len(part) >= MIN_CHARS else 0 for _, part in segments], np.int64)
         return cls(
             [i for i, _ in rows], segments, budget, grams, np.append(first, len(every)),
             np.concatenate([empty, *own])[order], np.concatenate([empty, *place])[order],
@@ -245,6 +263,8 @@ class BenchmarkIndex:
                     continue
                 part, budget = self.segments[k][1], int(self.budget[k])
                 start, edits = until - len(part), 0
+                if len(part) < MIN_CHARS and not _stands_alone(codes, start, until):
+                    continue
                 if not np.array_equal(codes[start:until], part):
                     # characters of one kind can differ, so the edits are counted again
                     edits, until = align(part, codes, start - budget, start + budget)

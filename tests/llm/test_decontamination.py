@@ -76,6 +76,14 @@ def test_passages_do_not_run_over_from_text_to_text():
     assert index.find_all([text[:32], text[32:], None, text, ""]) == [{}, {}, {}, {0: (1, 0, 0, 64)}, {}]
 
 
+def test_short_items_are_found_unchanged_and_whole():
+    items = [(1, "Who wrote Faust?"), (2, "Yes, surely."), (3, "日本の首都はどこですか")]
+    index = BenchmarkIndex.build(items)
+    texts = ["Who wrote Faust", "He asked: who wrote\nFaust? Goethe.", "Who wrote Fausta?", "Who wrotes Faust?", "Yes, surely.",
+             "問題:日本の首都はどこですか。", "次の日本の首都はどこですかと", "Anywho wrote Faust? Now, who wrote Faust?"]
+    assert [list(found) for found in index.find_all(texts)] == [[0], [0], [], [], [], [2], [2], [0]]
+
+
 def test_many_kinds_of_characters():
     rng = random.Random(12)
     letters = [chr(c) for c in range(0x4E00, 0x4F00)]  # more than are told apart in bulk
