@@ -59,9 +59,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_WORK_DIRS: set[str] = set()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/arclake/{name}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_root(spark)}/arclake/{name}-{uuid.uuid4().hex[:12]}"
+    _WORK_DIRS.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that :func:`work_dir` named in this process, once no
+    table read from it is needed any more."""
+    if folder not in _WORK_DIRS:
+        raise ValueError("only folders named by work_dir in this process can be discarded")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _WORK_DIRS.discard(folder)
 
 
 _SHIPPED: set[tuple[str, str]] = set()
