@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -14,16 +15,29 @@ from arclake.schemas import ANY_RECORD, envelope
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+#: Name of the field put after a body; random, so that no stored body holds it.
+_END = f"end_{uuid.uuid4().hex}"
+
+
 def one_document(body: Column | str, schema: T.DataType) -> Column:
     """The body parsed as ``schema``; null unless it is one JSON document.
 
     Spark's parser stops after the first value and would overlook what
-    follows.  So the body is read as the first of two elements of an array:
-    further text or documents break the array or change its length.
+    follows.  So the body is read as the first of two elements of an array,
+    of which the second is known only here: text or documents after the
+    first one break the array or put something else in second place.
     """
     col = F.col(body) if isinstance(body, str) else body
-    pair = F.from_json(F.concat(F.lit("["), col, F.lit(",{}]")), T.ArrayType(schema), STRICT_JSON)
-    return F.when(F.size(pair) == 2, pair[0])
+    records = isinstance(schema, T.StructType)
+    element = T.StructType([*schema.fields, T.StructField(_END, T.BooleanType())]) if records else schema
+    pair = F.from_json(F.concat(F.lit("["), col, F.lit(f',{{"{_END}":true}}]')), T.ArrayType(element), STRICT_JSON)
+
+    def first(pair: Column) -> Column:
+        end = pair[1].getField(_END) if records else F.contains(pair[1], F.lit(_END))
+        return F.when((F.size(pair) == 2) & end, pair[0])
+
+    # inside a lambda, so that the body is parsed once for all three uses
+    return F.transform(F.array(pair), first)[0]
 
 
 def results_of(body: Column | str, record: T.DataType = ANY_RECORD) -> Column:

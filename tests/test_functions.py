@@ -117,6 +117,7 @@ def test_a_body_is_one_strict_json_document(spark):
     bodies = {
         good: "ok", f" {good}\n": "ok", '{"data": {"results": [1, 2]}}': "ok", '{"data": {"results": {}}}': "no_results",
         "null": "no_results", "[]": "no_results", f"{good} more": "not_json", good + good: "not_json", good + "]": "not_json",
+        good + ",{}] more": "not_json", good + ",{}": "not_json",
         good.replace('"', "'"): "not_json", good.replace("1,", "NaN,"): "not_json", good[:-1]: "not_json", "": "not_json",
     }
     rows = spark.createDataFrame([(b,) for b in bodies], "body string")
