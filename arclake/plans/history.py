@@ -63,23 +63,29 @@ def apply_snapshot(spark: SparkSession, store: str, snapshot: DataFrame, fields:
     return write_current(upsert(read_current(spark, store), snapshot, fields), store)
 
 
-def character_history(entries: DataFrame, fields: Sequence[str] = CHARACTER_FIELDS) -> DataFrame:
-    """Every version of each id over all snapshots, with its validity.
-
-    A version begins where an id's values differ from those in the last
-    earlier snapshot that has the id; snapshots without it change nothing.
-    Built from the snapshots alone, so late or repeated ones fall into place.
-    """
+def versions_of(states: DataFrame, fields: Sequence[str] = CHARACTER_FIELDS) -> DataFrame:
+    """The versions that a set of state rows amounts to: one begins where an
+    id's values differ from those of its state before."""
     order = Window.partitionBy("id").orderBy("first_uploaded_at")
     now, before = F.struct(*fields), F.lag(F.struct(*fields)).over(order)
     changed = (F.row_number().over(order) == 1) | ~now.eqNullSafe(before)
-    starts = snapshot_state(entries, fields).withColumn("changed", changed).where("changed")
+    starts = states.withColumn("changed", changed).where("changed")
     return starts.select(
         "id", F.row_number().over(order).alias("version"), *fields, F.col("first_uploaded_at").alias("valid_from"),
         F.lead("first_uploaded_at").over(order).alias("valid_to"),
     )
 
 
+def character_history(entries: DataFrame, fields: Sequence[str] = CHARACTER_FIELDS) -> DataFrame:
+    """Every version of each id over all snapshots, with its validity.
+
+    A version begins where an id's values differ from those in the last
+    earlier snapshot that has the id; snapshots without it change nothing.
+    :mod:`arclake.plans.history_store` keeps the same rows in a table.
+    """
+    return versions_of(snapshot_state(entries, fields), fields)
+
+
 def _sizes(event_members: DataFrame) -> DataFrame:
     return event_members.groupBy("uploaded_at", F.col("event_id").alias("id")).agg(
         F.count(F.lit(1)).alias("size")
@@ -215,13 +221,6 @@ def character_current_upsert_job(spark, tables_dir: str) -> DataFrame:
     return merge_states(snapshot_state(entries, CHARACTER_FIELDS), CHARACTER_FIELDS)
 
 
-def character_history_job(spark, tables_dir: str) -> DataFrame:
-    """All versions of every character."""
-    from arclake.plans.silver import character_entries
-
-    return character_history(character_entries(_load(spark, tables_dir, "character_pages"), None))
-
-
 def event_current_upsert_job(spark, tables_dir: str) -> DataFrame:
     """The current event table after applying every snapshot."""
     entries, members, _ = parsed_events(_load(spark, tables_dir, "event_pages"),
