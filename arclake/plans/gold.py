@@ -215,23 +215,24 @@ REFRESH_OUTPUTS = ("silver_characters", "silver_events", "top_profile", "active_
 def refresh(spark, pages: dict[str, DataFrame], ts: int, out_root: str, run_date=None, k: int = 10) -> DataFrame:
     """Daily refresh of one snapshot from its landed pages.
 
-    Writes silver characters and events, the flat membership table, and gold
+    Writes silver characters and events, the flat member table, and gold
     Q1 to Q3 for ``ts`` below ``out_root``, each replacing only that
     snapshot.  Gold reads the written silver tables back, so each page body
     is parsed once and a rerun after a stop rewrites the same data.
     Returns ``(output, uploaded_at, row_count)`` counted from what was
     written.
     """
-    from arclake.plans.silver import bridge_rows, parsed_events, silver_characters, silver_events_from
+    from arclake.plans.membership import MEMBERS_TABLE, bridge_from_tables, silver_members
+    from arclake.plans.silver import parsed_events, silver_characters, silver_events_from
     from arclake.sources.storage import read_snapshot, write_snapshot
 
     write_snapshot(silver_characters(pages["character_pages"], ts, run_date), out_root, "silver_characters", ts)
-    entries, chosen, hot = parsed_events(pages["event_pages"], pages["roster_pages"], ts)
+    entries, chosen, _ = parsed_events(pages["event_pages"], pages["roster_pages"], ts)
     write_snapshot(silver_events_from(entries, chosen, run_date), out_root, "silver_events", ts)
-    write_snapshot(bridge_rows(entries, chosen, hot=hot), out_root, "event_character_bridge", ts)
+    write_snapshot(silver_members(chosen), out_root, MEMBERS_TABLE, ts)
 
     chars = read_snapshot(spark, out_root, "silver_characters", ts)
-    bridge = read_snapshot(spark, out_root, "event_character_bridge", ts).drop("uploaded_at")
+    bridge = bridge_from_tables(read_snapshot(spark, out_root, "silver_events", ts), read_snapshot(spark, out_root, MEMBERS_TABLE, ts))
     top = top_characters(chars, k)
     write_snapshot(top_profile(top, bridge), out_root, "top_profile", ts)
     write_snapshot(active_characters_per_year(bridge), out_root, "active_characters_per_year", ts)

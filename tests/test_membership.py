@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from arclake.plans import history, landing, membership, silver
+from arclake.plans import history, history_store, landing, membership, silver
 from tests.oracle import tables_dir
 
 DAY = datetime.timedelta(days=1)
@@ -73,7 +73,7 @@ def test_repaired_members_keep_every_roster_pair(spark, folder, bridge):
 
 
 def test_history_ends_in_the_current_table(spark, folder):
-    versions = history.character_history_job(spark, folder)
+    versions = history_store.character_history_job(spark, folder)
     current = history.character_current_upsert_job(spark, folder)
     fields = ["id", *history.CHARACTER_FIELDS]
     latest = versions.where(F.col("valid_to").isNull()).select(*fields)
