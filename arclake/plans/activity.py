@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arclake.functions.dates import years_touched
+from arclake.operators.concurrency import concurrency
 from arclake.plans.gold import dated, span_years
 from arclake.plans.silver import COUNTERS
+from arclake.session import materialize, work_dir
+from arclake.sources.storage import read_snapshot, write_snapshot
 
 #: Roster size buckets of the event size histogram, as (label, low, high).
 SIZE_BUCKETS = (("0", 0, 0), ("1-20", 1, 20), ("21-100", 21, 100), ("101-1000", 101, 1000), ("1001+", 1001, None))
@@ -171,6 +174,54 @@ def approx_distinct_members_per_event(event_members: DataFrame, precision: int =
     )
 
 
+def concurrent_events(events: DataFrame) -> DataFrame:
+    """Stretches of days with the same number of events running, and whether
+    it is the highest (``peak``).
+
+    ``events`` has ``id, start_date, end_date``.  An event runs from the
+    first to the last date in its rows with both dates; a reversed span
+    covers the days between, too.
+    """
+    spans = events.where(F.col("id").isNotNull() & F.col("start_date").isNotNull() & F.col("end_date").isNotNull()).groupBy("id").agg(
+        F.min(F.least("start_date", "end_date")).alias("first"), F.max(F.greatest("start_date", "end_date")).alias("last")
+    )
+    stretches = materialize(concurrency(spans, "first", "last").withColumnRenamed("spans", "events"))
+    most = stretches.agg(F.max("events")).first()[0]
+    return stretches.withColumn("peak", F.col("events") == F.lit(most).cast("bigint"))
+
+
+#: Decade summaries keep 2**14 hashed ids.  Estimates then have a standard
+#: error of less than 1% of the characters in either decade.
+SKETCH_SIZE = 14
+
+
+def decade_sketches(spans: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """``decade, sketch``: a summary of each decade's characters, from which
+    any union, intersection or difference of decades can be estimated.
+
+    A summary has a fixed size (at most 128 KB by default) and is built in
+    every task, so a character's repeats and busy decades cost nothing more.
+    """
+    decade = (F.floor(F.col("event_year") / 10) * 10).cast("int")
+    rows = spans.where(F.col("character_id").isNotNull() & F.col("event_year").isNotNull())
+    return rows.groupBy(decade.alias("decade")).agg(F.theta_sketch_agg("character_id", size).alias("sketch"))
+
+
+def decade_overlap(sketches: DataFrame) -> DataFrame:
+    """For each pair of decades, how many characters were active in both, only
+    in the earlier and only in the later one: estimates from their summaries."""
+    decades = [r["decade"] for r in sketches.select("decade").collect()]  # a thousand at most
+    later = F.filter(F.array(*map(F.lit, decades)).cast("array<int>"), lambda decade: decade > F.col("decade_a"))
+    first = sketches.select(F.col("decade").alias("decade_a"), F.col("sketch").alias("a"))
+    second = sketches.select(F.col("decade").alias("decade_b"), F.col("sketch").alias("b"))
+    pairs = first.withColumn("decade_b", F.explode(later)).join(second, "decade_b")
+    count = F.theta_sketch_estimate
+    return pairs.select(
+        "decade_a", "decade_b", count(F.theta_intersection("a", "b")).alias("in_both"),
+        count(F.theta_difference("a", "b")).alias("only_a"), count(F.theta_difference("b", "a")).alias("only_b"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -258,3 +309,21 @@ def approx_comics_quantiles_job(spark, tables_dir: str, ts: int | None = None) -
 def approx_distinct_members_per_event_job(spark, tables_dir: str, ts: int | None = None) -> DataFrame:
     """Approximate distinct members per event."""
     return approx_distinct_members_per_event(_events_and_members(spark, tables_dir, ts)[1])
+
+
+def concurrent_events_job(spark, tables_dir: str, ts: int | None = None) -> DataFrame:
+    """How many events of one snapshot run at once, over the whole timeline."""
+    from arclake.plans.silver import event_entries
+
+    return concurrent_events(event_entries(_load(spark, tables_dir, "event_pages"), _snap(spark, tables_dir, ts)))
+
+
+def decade_overlap_job(spark, tables_dir: str, ts: int | None = None, out_root: str | None = None) -> DataFrame:
+    """Characters that decades have in common.  The decades' summaries are
+    stored below ``out_root`` (default: a new folder below the session's
+    checkpoint folder) and answer other combinations later."""
+    from arclake.plans.silver import bridge_of
+
+    ts, root = _snap(spark, tables_dir, ts), out_root or work_dir(spark, "decades")
+    write_snapshot(decade_sketches(span_years(bridge_of(spark, tables_dir, ts))), root, "decade_sketches", ts)
+    return decade_overlap(read_snapshot(spark, root, "decade_sketches", ts))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from arclake.functions.dates import epoch_day
 from arclake.functions.ids import id_after, is_clean_id_uri
+from arclake.operators.similar_strings import similar_strings
+from arclake.session import materialize
 
 
 def roster_completeness(entries: DataFrame, embedded: DataFrame, overflow: DataFrame) -> DataFrame:
@@ -92,6 +94,21 @@ def name_collisions(characters: DataFrame) -> DataFrame:
     )
 
 
+def similar_names(characters: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Pairs of different name keys (as in :func:`name_collisions`) at most
+    ``max_edits`` changed letters apart, and how many ids have each."""
+    from arclake.functions.names import name_key
+
+    names = characters.select("id", "name").dropna().distinct()
+    keyed = names.select("id", name_key("name").alias("name")).groupBy("name").agg(F.count_distinct("id").alias("ids"))
+    keyed = materialize(keyed)
+    pairs = similar_strings(keyed, "name", max_edits)
+    ids = lambda side: keyed.select(F.col("name").alias(side), F.col("ids").alias(f"ids_{side}"))
+    return pairs.join(ids("a"), "a").join(ids("b"), "b").select(
+        F.col("a").alias("name_a"), F.col("b").alias("name_b"), "edits", "ids_a", "ids_b"
+    )
+
+
 def id_name_variants(characters: DataFrame, embedded: DataFrame, overflow: DataFrame) -> DataFrame:
     """Ids seen under two or more exact names across the listing, embedded
     roster items and roster pages."""
@@ -287,3 +304,12 @@ def empty_character_pages_job(spark, tables_dir: str, ts: int | None = None) ->
     from arclake.plans.silver import pages_without_records
 
     return pages_without_records(_load(spark, tables_dir, "character_pages"), _snap(spark, tables_dir, ts))
+
+
+def similar_names_job(spark, tables_dir: str, ts: int | None = None, max_edits: int = 2) -> DataFrame:
+    """Names of one snapshot that are nearly but not quite equal."""
+    from arclake.plans.silver import silver_characters
+    from arclake.session import ship_package
+
+    ship_package(spark)
+    return similar_names(silver_characters(_load(spark, tables_dir, "character_pages"), _snap(spark, tables_dir, ts)), max_edits)
