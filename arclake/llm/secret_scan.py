@@ -88,6 +88,7 @@ class SecretScanner:
     def __init__(self, rules: tuple[SecretRule, ...] = RULES):
         self.rules = rules
         self.combined = compile_patterns([r.pattern for r in rules], anywhere=True)
+        self.single = [compile_patterns([r.pattern], anywhere=True) for r in rules]
         self.forward = [compile_patterns([r.pattern + r.tail]) for r in rules]
         self.backward = [compile_patterns([r.pattern], backwards=True) for r in rules]
         self.heads = [compile_patterns([r.head]) if r.head else None for r in rules]
@@ -109,14 +110,16 @@ class SecretScanner:
         data = (text or "").encode("utf-8", "surrogatepass")
         row, left = self.rows[self.combined.start >> 8], iter(data)
         ended = [0] * len(self.rules)
+        read_on: list[tuple[int, int] | None] = [None] * len(self.rules)
         found = []
         for byte in left:
             row = row[byte]
             if row[256]:
                 end = len(data) - length_hint(left)
                 for k in row[256]:
-                    if end > ended[k]:
+                    if end > ended[k] and self._ends(k, data, end, read_on):
                         self._match(k, data, end, ended, found)
+                        read_on[k] = self.single[k].start, ended[k]
         if found and not data.isascii():
             # the first byte of each character counts, the others don't
             firsts = (np.frombuffer(data, np.uint8) & 0xC0) != 0x80
@@ -124,13 +127,26 @@ class SecretScanner:
             found = [(int(chars[start]), k, int(chars[end])) for start, k, end in found]
         return [(self.rules[k].kind, start, end) for start, k, end in sorted(found)]
 
+    def _ends(self, k: int, data: bytes, end: int, read_on: list[tuple[int, int] | None]) -> bool:
+        """Whether a match of rule ``k`` that starts after its previous one ends
+        at ``end``.
+
+        The combined automaton also knows matches that began inside the
+        previous one.  So the rule's own automaton reads on from there, each
+        byte once."""
+        if read_on[k] is None:
+            return True
+        automaton, (state, at) = self.single[k], read_on[k]
+        step = automaton.step
+        for byte in memoryview(data)[at:end]:
+            state = step[state + byte]
+        read_on[k] = state, end
+        return state >= automaton.accepting
+
     def _match(self, k: int, data: bytes, end: int, ended: list[int], found: list) -> None:
-        """The match of rule ``k`` that can end at ``end``, if it starts after
-        the rule's previous one."""
+        """Note the match of rule ``k`` that can end at ``end``."""
         rule = self.rules[k]
         back = _run(self.backward[k], _Reversed(data, ended[k], end))
-        if back < 0:
-            return
         start = end - back
         size = _run(self.forward[k], memoryview(data)[start:])
         ended[k] = start + size
