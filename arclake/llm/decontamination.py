@@ -1,13 +1,22 @@
-"""Benchmark passages in documents, by exact seeds and bit-parallel alignment.
+"""Benchmark passages in documents, by shared q-grams in diagonal bands.
 
 Benchmark items are cut into overlapping segments, so that a quote counts
 wherever it begins in the item.  A text contains a segment when the two align
-with at most a tenth of the segment's characters edited, rounded up for whole
-segments.  A segment consists of pieces of eight characters, one more than the
-edits allowed, so one piece at least stays intact.  As the edits are fewer than
-the pieces, a piece beside an intact one has at most one edit, and thus an
-intact half.  Only places with such a pair are aligned.  Short items must stand
-in the text whole and unchanged, from word to word.
+with at most one edit for every eight characters but the first eight.
+
+An edit spoils at most ``GRAM`` of a segment's overlapping q-grams.  So a part
+of the text can only be within the edits allowed if enough q-grams of the
+segment stand there on nearly the same diagonal (text place less segment
+place).  They are counted in a band as wide as the edits can shift them, and
+parts that reach the bound are verified by an alignment in that band.
+
+Bands are counted only around pieces of eight characters that stand in the
+text unchanged, which loses nothing: a segment has more pieces than edits.
+In a whole segment the piece beside an intact one has at most one edit, and
+thus an intact half, which is asked for too.
+
+Short items must stand between words.  Single words and items of less than a
+piece say too little inside a sentence: they count as lines of their own.
 
 Letters count as lower case, and everything between letters and digits as
 one space.
@@ -30,12 +39,12 @@ PIECE = 8
 HALF = PIECE // 2
 #: A segment has this many characters, or all of a shorter item, and the next
 #: begins ``SEGMENT_STEP`` later: any 79 characters of an item hold a whole one.
-#: Items of fewer than ``MIN_CHARS`` say too little to be told when edited.
-#: They are searched for as they are, from ``MIN_WORDS`` words and one piece up.
+#: Items of fewer than ``INNER_CHARS`` must begin and end with whole words.
 SEGMENT_CHARS = 64
 SEGMENT_STEP = 16
-MIN_CHARS = 40
-MIN_WORDS = 3
+INNER_CHARS = 40
+#: Characters in a counted q-gram.
+GRAM = 6
 #: From here on scripts write words without spaces; each character counts as one.
 UNSPACED = 0x2E80
 #: Benchmark characters indexed at a time (about 50 bytes each are sent to
@@ -90,6 +99,19 @@ def _grams(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return half, _joined(half, half, HALF)
 
 
+def _counted(codes: np.ndarray) -> np.ndarray:
+    """One 32-bit number per run of ``GRAM`` characters."""
+    one = codes.astype(np.uint64)
+    two = _joined(one, one, 1)
+    six = _joined(_joined(two, two, 2), two, 4)
+    return (six >> np.uint64(32)).astype(np.uint32)
+
+
+def _line(text: str) -> str:
+    """The compared characters of a short text, without spaces at its ends."""
+    return "".join(map(chr, folded(text)[0])).strip()
+
+
 def _words(codes: np.ndarray) -> int:
     """Words of compared characters."""
     return len("".join(map(chr, codes)).split()) + int((codes >= UNSPACED).sum())
@@ -135,15 +157,18 @@ class BenchmarkIndex:
     segment_of: np.ndarray
     place_of: np.ndarray
     beside: np.ndarray  # halves before and after the piece: far, near, near, far
+    lines: dict[str, list[int]]  # places in ``items`` of those that count as lines of their own
 
     @classmethod
     def build(cls, rows: list[tuple[int, str]]) -> BenchmarkIndex:
-        segments, keys, own, place, beside = [], [], [], [], []
+        segments, keys, own, place, beside, lines = [], [], [], [], [], {}
         for item, (_, text) in enumerate(rows):
             codes, _ = folded(text)
-            if len(codes) < MIN_CHARS:  # a mark at an end is no part of the words
+            if len(codes) < INNER_CHARS:  # a mark at an end is no part of the words
                 codes = codes[int(codes[:1].sum() == 32):len(codes) - int(codes[-1:].sum() == 32)]
-            if len(codes) < PIECE or len(codes) < MIN_CHARS and _words(codes) < MIN_WORDS:
+            if len(codes) < PIECE or _words(codes) < 2:
+                if line := _line(text):
+                    lines.setdefault(line, []).append(item)
                 continue
             last = max(0, len(codes) - SEGMENT_CHARS)
             for at in [*range(0, last, SEGMENT_STEP), last]:
@@ -160,11 +185,11 @@ class BenchmarkIndex:
         order = np.argsort(every, kind="stable")
         grams, first = np.unique(every[order], return_index=True)
         empty = np.zeros(0, np.int32)
-        budget = np.array([len(part) // PIECE - 1 if len(part) >= MIN_CHARS else 0 for _, part in segments], np.int64)
+        budget = np.array([len(part) // PIECE - 1 for _, part in segments], np.int64)
         return cls(
             [i for i, _ in rows], segments, budget, grams, np.append(first, len(every)),
             np.concatenate([empty, *own])[order], np.concatenate([empty, *place])[order],
-            np.concatenate([np.zeros((0, 4), np.uint64), *beside])[order],
+            np.concatenate([np.zeros((0, 4), np.uint64), *beside])[order], lines,
         )
 
     @cached_property
@@ -222,6 +247,31 @@ class BenchmarkIndex:
         begin, segment = np.divmod(np.unique(begin * len(self.segments) + segment[enough]), len(self.segments))
         return segment, begin - SEGMENT_CHARS
 
+    @cached_property
+    def counted(self) -> np.ndarray:
+        """The q-grams of each segment, one row each; the rest of a short
+        segment's row is zero."""
+        grams = np.zeros((len(self.segments), SEGMENT_CHARS - GRAM + 1), np.uint32)
+        for row, (_, part) in zip(grams, self.segments):
+            row[:len(part) - GRAM + 1] = _counted(part)
+        return grams
+
+    def enough_shared(self, grams: np.ndarray, segment: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """Whether the text around ``begin`` shares so many q-grams with each
+        segment, on diagonals that its edits can reach, that it may be near.
+
+        ``grams`` are those of the text, with ``2 * SEGMENT_CHARS`` before and
+        after them."""
+        wanted, budget = self.counted[segment], self.budget[segment]
+        reach, width = PIECE - 1, wanted.shape[1]
+        around = np.lib.stride_tricks.sliding_window_view(grams, width + 2 * reach)[begin + 2 * SEGMENT_CHARS - reach]
+        shared = np.zeros(wanted.shape, bool)
+        for shift in range(-reach, reach + 1):
+            same = around[:, reach + shift:reach + shift + width] == wanted
+            shared |= same & (abs(shift) <= budget)[:, None]
+        shared &= np.arange(width) <= (self.sizes[segment] - GRAM)[:, None]
+        return shared.sum(axis=1) >= self.sizes[segment] - GRAM + 1 - GRAM * budget
+
     def fewest_edits(self, kinds: np.ndarray, segment: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Edits between each segment and the text near ``begin``, and where
         the aligned part ends.  Bit-parallel: the 64 bits of a number are one
@@ -252,9 +302,12 @@ class BenchmarkIndex:
         best: list[dict[int, tuple[int, int, int]]] = [{} for _ in starts]
         kinds = self.kinds[np.minimum(codes, len(self.kinds) - 1)]
         segments, begins = self.places(codes)
+        grams = np.pad(_counted(codes), 2 * SEGMENT_CHARS)
         for at in range(0, len(segments), ALIGN_PLACES):
-            segment = segments[at:at + ALIGN_PLACES]
-            cost, end = self.fewest_edits(kinds, segment, begins[at:at + ALIGN_PLACES])
+            segment, begin = segments[at:at + ALIGN_PLACES], begins[at:at + ALIGN_PLACES]
+            enough = self.enough_shared(grams, segment, begin)
+            segment, begin = segment[enough], begin[enough]
+            cost, end = self.fewest_edits(kinds, segment, begin)
             near = np.flatnonzero(cost <= self.budget[segment])
             near = near[np.argsort(cost[near], kind="stable")]
             texts = np.searchsorted(starts, end[near], side="right") - 1
@@ -263,12 +316,12 @@ class BenchmarkIndex:
                     continue
                 part, budget = self.segments[k][1], int(self.budget[k])
                 start, edits = until - len(part), 0
-                if len(part) < MIN_CHARS and not _stands_alone(codes, start, until):
-                    continue
                 if not np.array_equal(codes[start:until], part):
                     # characters of one kind can differ, so the edits are counted again
                     edits, until = align(part, codes, start - budget, start + budget)
                     start = until - align(part[::-1], codes[:until][::-1], -budget, budget)[1]
+                if len(part) < INNER_CHARS and not _stands_alone(codes, start, until):
+                    continue
                 if edits <= budget and (k not in best[text] or edits < best[text][k][0]):
                     best[text][k] = (edits, start, until)
         return best
@@ -302,8 +355,23 @@ class BenchmarkIndex:
                     i: (n, e, int(own[max(a - start, 0)]), int(own[min(b - start, len(own)) - 1]) + 1)
                     for i, (n, e, a, b) in found.items()
                 })
+        if self.lines:
+            for text, found in zip(texts, out):
+                found.update(self._whole_lines(text or ""))
         return out
 
+    def _whole_lines(self, text: str) -> dict[int, tuple[int, int, int, int]]:
+        """The items that are lines of the text."""
+        found: dict[int, tuple[int, int, int, int]] = {}
+        at = 0
+        for line in text.splitlines(keepends=True):
+            for item in self.lines.get(_line(line), ()):
+                places = folded(line)[1][np.flatnonzero(folded(line)[0] != 32)]
+                n, _, first, _ = found.get(item, (0, 0, at + int(places[0]), 0))
+                found[item] = n + 1, 0, first, at + int(places[-1]) + 1
+            at += len(line)
+        return found
+
     def find(self, text: str | None) -> dict[int, tuple[int, int, int, int]]:
         """The benchmark items in one text, as in ``find_all``."""
         return self.find_all([text])[0]

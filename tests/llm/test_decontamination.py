@@ -76,12 +76,47 @@ def test_passages_do_not_run_over_from_text_to_text():
     assert index.find_all([text[:32], text[32:], None, text, ""]) == [{}, {}, {}, {0: (1, 0, 0, 64)}, {}]
 
 
+def test_all_segments_and_texts_as_by_plain_comparison():
+    """Copies with edits around the limit, some within it and some beyond."""
+    rng = random.Random(13)
+    items = [(i, sentence(rng, 60)[:n]) for i, n in enumerate([41, 48, 55, 63, 64, 65, 80, 97, 130, 64, 72, 90])]
+    index = BenchmarkIndex.build(items)
+    texts = []
+    for _, text in items * 4:
+        copy = list(text)
+        for at in rng.sample(range(len(copy)), rng.randrange(len(copy) // 6)):
+            copy[at] = rng.choice(["", "q", copy[at] + "q"])
+        texts.append(f"{sentence(rng, 5)} {''.join(copy)} {sentence(rng, 5)}")
+    want = []
+    for text in texts:
+        codes, found = folded(text)[0].tolist(), {}
+        for (item, part), budget in zip(index.segments, index.budget):
+            edits = fewest_edits(part.tolist(), codes)
+            if edits <= budget:
+                n, total = found.get(item, (0, 0))
+                found[item] = n + 1, total + edits
+        want.append(found)
+    assert [{i: hit[:2] for i, hit in found.items()} for found in index.find_all(texts)] == want
+    assert sum(map(len, want)) > 20 and {} in want
+
+
+def test_items_of_every_length_are_found():
+    texts = ["Define photosynthesis", "What is the capital of France", "Yes.", "Photosynthesis", "2+2?", "é", "...", ""]
+    index = BenchmarkIndex.build(list(enumerate(texts)))
+    for item, text in list(enumerate(texts))[:6]:
+        assert item in index.find(text) and item in index.find(f"An answer.\n{text.upper()}\nMore")
+    assert index.find("So: what is the capitol of France? Paris.") == {1: (1, 1, 4, 33)}
+    # single and very short words mean nothing inside a sentence
+    assert index.find("Yes, photosynthesis is 2+2.") == {} and index.find("... \n\n") == {}
+    assert index.find("a\n yes!\nyes") == {2: (2, 0, 3, 11)}
+
+
 def test_short_items_are_found_unchanged_and_whole():
     items = [(1, "Who wrote Faust?"), (2, "Yes, surely."), (3, "日本の首都はどこですか")]
     index = BenchmarkIndex.build(items)
     texts = ["Who wrote Faust", "He asked: who wrote\nFaust? Goethe.", "Who wrote Fausta?", "Who wrotes Faust?", "Yes, surely.",
              "問題:日本の首都はどこですか。", "次の日本の首都はどこですかと", "Anywho wrote Faust? Now, who wrote Faust?"]
-    assert [list(found) for found in index.find_all(texts)] == [[0], [0], [], [], [], [2], [2], [0]]
+    assert [list(found) for found in index.find_all(texts)] == [[0], [0], [], [], [1], [2], [2], [0]]
 
 
 def test_many_kinds_of_characters():
@@ -104,10 +139,10 @@ def test_documents(spark, block):
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     got = benchmark_overlaps(docs, benchmark, block).collect()
     assert sorted((r.doc_id, -1 if r.item_id is None else r.item_id) for r in got) == [
-        (1, 2), (1, 2), (2, 0), (2, 1), (3, -1), (7, 5)]
+        (1, 2), (1, 2), (2, 0), (2, 1), (3, -1), (6, 7), (7, 5)]
     for r in got:
         if r.item_id is not None:
             assert texts[r.doc_id][r.start:r.end].rstrip(".") == items[r.item_id][1].rstrip(".")
-    assert sorted(r.doc_id for r in drop_contaminated(docs, benchmark, block).collect()) == [0, 4, 5, 6]
+    assert sorted(r.doc_id for r in drop_contaminated(docs, benchmark, block).collect()) == [0, 4, 5]
     assert benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0
