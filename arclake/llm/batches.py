@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from arclake.session import ship_package
@@ -78,3 +79,22 @@ def replace_column(df: DataFrame, column: str, start: Callable[[], Callable[[lis
                 yield part.set_column(index, part.schema.field(index), new)
 
     return df.mapInArrow(run, df.schema)
+
+
+def keep_and_fill(df: DataFrame, source: str, column: str, start: Callable[[], Callable[[list], list]],
+                  rows: int = SLICE_ROWS) -> DataFrame:
+    """The rows of ``df`` for whose ``source`` the batch function has a value;
+    ``column`` takes it where it is null."""
+    ship_package(df.sparkSession)
+    read, write = df.columns.index(source), df.columns.index(column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = start()
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
+                found = pa.array(find(part.column(read).to_pylist()), type=part.column(write).type)
+                filled = part.set_column(write, part.schema.field(write), pc.coalesce(part.column(write), found))
+                yield filled.filter(found.is_valid())
+
+    return df.mapInArrow(run, df.schema)

@@ -9,14 +9,13 @@ the one with the largest proportion is the prediction.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arclake.llm.batches import keep_rows, map_columns
+from arclake.llm.batches import keep_and_fill, keep_rows, map_columns
 from arclake.llm.grams import gram_codes
 from arclake.sources.tables import load
 
@@ -30,10 +29,14 @@ PENALTY = 4.0
 STEPS = 12
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _NO_LETTERS = bytes(32 if b < 128 and not chr(b).isalpha() else b for b in range(256))
 
 
+def has_letters(text: str | None) -> bool:
+    """Whether a text has a letter; number signs such as ½ or Ⅷ are none."""
+    return any(map(str.isalpha, text or ""))
+
+
 def _codes(text: str) -> np.ndarray:
     """N-grams of the lower-cased text, other ASCII characters as spaces."""
     data = text.lower().encode("utf-8", "surrogatepass").translate(_NO_LETTERS)
@@ -51,7 +54,7 @@ class LanguageModel:
     def proportions(self, text: str | None) -> dict[str, float]:
         """The chosen languages with their proportions of the text; none if it
         has no letters (or nothing was learned)."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not self.languages or not has_letters(text):
             return {}
         likely = self.ratio[:, _codes(text)]
         count = likely.shape[1]
@@ -134,11 +137,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language can be told or, if the model has learned
-    none, all that have letters."""
+    """The documents whose language can be told, with their main language
+    where ``lang`` is null.  If the model has learned no language, all that
+    have letters, as they are."""
     if not model.languages:
-        return keep_rows(docs, "text", lambda: lambda texts: [bool(t and _LETTER.search(t)) for t in texts])
-    return keep_rows(docs, "text", lambda: lambda texts: [bool(model.proportions(t)) for t in texts])
+        return keep_rows(docs, "text", lambda: lambda texts: [has_letters(t) for t in texts])
+
+    def start():
+        return lambda texts: [None if (lang := model.predict(t)[0]) == UNDETERMINED else lang for t in texts]
+
+    return keep_and_fill(docs, "text", "lang", start)
 
 
 def held_out(parts: int, part: int) -> Column:

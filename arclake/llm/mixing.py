@@ -125,17 +125,26 @@ def cycling_weight(*weights: float) -> Column:
     return F.element_at(F.array(*map(F.lit, weights)), (F.col("position") % len(weights) + 1).cast("int"))
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """The text up to its ``count``-th word and the white space after it."""
+    parts = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    leading = F.when(text.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
+    return F.array_join(F.slice(parts, F.lit(1), (count + leading).cast("int")), "")
+
+
 def repeated_documents(docs: DataFrame, weight: Column, max_epochs: float = 3.0, seed: int = 0) -> DataFrame:
     """The mixed corpus: each document once per repetition, with ``repetition``
-    (from 1) and ``words``, the number of its words that this repetition
-    uses (all, but for the last part of a source).  Columns of ``docs`` with
-    these two names are replaced; documents that aren't taken are left out."""
+    (from 1) and ``words``, the number of its words.  The last repetition can
+    be a part of the document; its text then ends after those words.  Columns
+    of ``docs`` with these two names are replaced; documents that aren't taken
+    are left out."""
     mixed = mix_sources(docs, weight, max_epochs, seed).where(F.col("taken") > 0)
     count = F.ceil(F.col("taken") / F.col("size")).cast("int")
     rows = mixed.select("row", "size", "taken", F.explode(F.sequence(F.lit(1), count)).alias("repetition"))
-    words = F.least("size", F.col("taken") - (F.col("repetition") - 1) * F.col("size"))
-    kept = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("repetition", "words")]
-    return rows.select(*kept, "repetition", words.alias("words"))
+    rows = rows.withColumn("taken", F.least("size", F.col("taken") - (F.col("repetition") - 1) * F.col("size")))
+    text = F.when(F.col("taken") < F.col("size"), first_words(F.col("row.text"), F.col("taken"))).otherwise(F.col("row.text"))
+    kept = [text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c not in ("repetition", "words")]
+    return rows.select(*kept, "repetition", F.col("taken").alias("words"))
 
 
 def mix_sources_job(spark, tables_dir: str) -> DataFrame:

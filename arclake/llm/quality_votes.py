@@ -89,8 +89,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, voters: int = VOTERS) -> Qua
     or 1, other rows aside), using a hashed sample of about ``voters``
     documents, half of each label as far as there are.
 
-    The sample is drawn from the labels, so no other text is moved."""
-    labels = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").dropDuplicates(["doc_id"])
+    A document with both labels counts as 0.  The sample is drawn from the
+    labels, so no other text is moved."""
+    labels = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     sizes = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
     cut = F.lit(0)
     for label, size in sizes.items():

@@ -247,12 +247,13 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     """The documents without near copies: of each group only the document
     with the smallest doc_id stays, once.  Rows without a doc_id stay."""
     groups = near_duplicates(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    # whole rows in one column, so that no name of theirs can clash
+    rows = docs.select("doc_id", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     repeats = Window.partitionBy("doc_id").orderBy("doc_id")
-    rank = "copy_number_of_row"
-    once = rows.withColumn(rank, F.row_number().over(repeats)).where(F.col(rank) == 1).drop(rank)
-    return once.unionByName(docs.where(F.col("doc_id").isNull()))
+    once = rows.join(kept, "doc_id", "left_semi").withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
+    every = once.select("row").unionByName(rows.where(F.col("doc_id").isNull()).select("row"))
+    return every.select(*(F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def near_duplicates_job(spark, tables_dir: str) -> DataFrame:

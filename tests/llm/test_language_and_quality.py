@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from arclake.llm import language_mix, quality_votes
 from arclake.llm.language_mix import fit_languages, identify_languages, keep_identified
@@ -27,8 +28,8 @@ def test_two_languages_in_one_text(spark, sf001):
 
 
 def test_odd_rows(spark, sf001):
-    rows = [(1, None, "en"), (1, None, "en"), (2, "", None), (3, "12 %%", None), (None, "the and " * 30_000, "en"), (5, "a", None)]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, score string")
+    rows = [(1, None, "en"), (1, None, "en"), (2, "", None), (3, "12 ½ ² ① Ⅷ %%", None), (None, "the and " * 30_000, "en"), (5, "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").withColumn("score", F.lit("x"))
     train = load(spark, sf001, "documents")
     model = fit_languages(train)
     got = sorted(((r.doc_id or 0, r.lang_pred) for r in identify_languages(docs, model).collect()))

@@ -1,6 +1,7 @@
 """Source targets against round-by-round redistribution, and the words taken."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -46,6 +47,8 @@ def test_random_sources(spark):
         assert abs(taken[s] - want[s]) <= 5
     mixed = repeated_documents(docs, cycling_weight(1, 2, 3)).collect()
     assert sum(r.words for r in mixed) == sum(taken.values())
+    assert all(len(re.findall(r"[^\x20\x09-\x0D]+", r.text)) == r.words for r in mixed)
+    assert all(rows[r.doc_id][1].startswith(r.text) for r in mixed)
 
 
 def test_nothing_to_mix(spark):
