@@ -15,7 +15,7 @@ heavy ones, handled through each member's small set of heavy groups.
 
 from __future__ import annotations
 
-import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,32 +56,25 @@ def hops_from(edges: DataFrame, source: int, group: str = "event_id", member: st
     """``member, hops``: least number of shared-group links from ``source``.
 
     Breadth-first search: each round expands the frontier to the groups of
-    its members and then to their unvisited members.
+    its members and then to their other members.  A member of a group that
+    wasn't reached before is new or in the frontier, and a frontier member's
+    group is new or was reached in the last round.  So a round looks back
+    and writes no further than that, however many are known by then.
     """
     checkpoint_root(edges.sparkSession)
     m = _stable(edges.select(group, member).where(F.col(member).isNotNull()).distinct())
     hot_g, hot_m = _hot(m, group, member)
-    frontier = m.where(F.col(member) == F.lit(source)).select(member).distinct()
-    visited = _stable(frontier.withColumn("hops", F.lit(0)))
-    seen_groups = None
-    frontier = visited.select(member)
-    for hop in itertools.count(1):
+    frontier = _stable(m.where(F.col(member) == F.lit(source)).select(member).distinct())
+    rounds, last_groups = [], None
+    while not frontier.isEmpty():
+        rounds.append(frontier.withColumn("hops", F.lit(len(rounds))))
         groups = split_hot_join(m, frontier, [member], "left_semi", hot=hot_m).select(group).distinct()
-        if seen_groups is not None:
-            groups = groups.join(seen_groups, group, "left_anti")
-        groups = _stable(groups)
-        reached = (
-            split_hot_join(m, groups, [group], "left_semi", hot=hot_g)
-            .select(member)
-            .distinct()
-            .join(visited, member, "left_anti")
-        )
-        reached = _stable(reached)
-        if reached.limit(1).count() == 0:
-            return visited.select(member, F.col("hops").cast("int"))
-        visited = _stable(visited.unionByName(reached.withColumn("hops", F.lit(hop))))
-        seen_groups = groups if seen_groups is None else _stable(seen_groups.unionByName(groups))
-        frontier = reached
+        if last_groups is not None:
+            groups = groups.join(last_groups, group, "left_anti")
+        last_groups = _stable(groups)
+        reached = split_hot_join(m, last_groups, [group], "left_semi", hot=hot_g).select(member).distinct()
+        frontier = _stable(reached.join(frontier, member, "left_anti"))
+    return reduce(DataFrame.unionByName, rounds) if rounds else frontier.withColumn("hops", F.lit(0))
 
 
 def weighted_pagerank(edges: DataFrame, group: str = "event_id", member: str = "character_id",
@@ -165,6 +158,27 @@ def light_pairs(light: DataFrame, group: str, member: str) -> DataFrame:
     )
 
 
+#: Members of one key that meet in a task; more are cut into blocks.
+BLOCK_MEMBERS = 2000
+
+
+def block_pairs(keys: DataFrame, key: str, member: str, block_members: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Two sides of a join of ``keys`` with itself on ``key``, for joining on
+    ``key, left, right``.
+
+    A key's members are cut into blocks.  Each pair of blocks is a join key of
+    its own, so the pairs of a key that very many share are formed in many
+    tasks.  Every ordered pair of members still meets exactly once.
+    """
+    blocks = keys.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_members or BLOCK_MEMBERS)).cast("int").alias("blocks"))
+    placed = keys.join(blocks, key).withColumn("own", F.pmod(F.xxhash64(member), F.col("blocks")).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (
+        placed.withColumn("right", every).withColumnRenamed("own", "left").drop("blocks"),
+        placed.withColumn("left", every).withColumnRenamed("own", "right").drop("blocks"),
+    )
+
+
 def shared_counts(edges: DataFrame, min_shared: int, group: str = "event_id", member: str = "character_id",
                   heavy_threshold: int = 100) -> DataFrame:
     """``a, b, shared`` for every member pair (a < b) sharing at least
@@ -202,13 +216,14 @@ def shared_counts(edges: DataFrame, min_shared: int, group: str = "event_id", me
             "transform(slice(heavy, i + 1, size(heavy)), h -> array(heavy[i - 1], h))))"
         )
     keys = heavy.select(member, "heavy", F.explode(chosen).alias("key"))
-    x = keys.select("key", F.col(member).alias("a"), F.col("heavy").alias("ha"))
-    y = keys.select("key", F.col(member).alias("b"), F.col("heavy").alias("hb"))
+    x, y = block_pairs(keys, "key", member)
+    x = x.select("key", "left", "right", F.col(member).alias("a"), F.col("heavy").alias("ha"))
+    y = y.select("key", "left", "right", F.col(member).alias("b"), F.col("heavy").alias("hb"))
     # A pair meets once for every key it shares; it counts where that is the
     # first of its shared heavy groups, so no repeats are left to remove.
     both = F.array_intersect("ha", "hb")
     via_heavy = (
-        x.join(y, "key")
+        x.join(y, ["key", "left", "right"])
         .where((F.col("a") < F.col("b")) & (F.slice(both, 1, width) == F.col("key")))
         .select("a", "b", F.size(both).cast("bigint").alias("shared"))
         .join(via_light.select("a", "b"), ["a", "b"], "left_anti")

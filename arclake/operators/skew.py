@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 #: sets ``arclake.skew.hotRows``.
 HOT_ROWS = 1_000_000
 HOT_ROWS_CONF = "arclake.skew.hotRows"
+#: Rows of hot keys on the small side that are broadcast at most.  Should
+#: there be more, adaptive execution is left to split the join.
+BROADCAST_ROWS = 1_000_000
 
 
 def hot_rows_of(df: DataFrame) -> int:
@@ -67,6 +70,8 @@ def split_hot_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: s
     big_hot = big.join(hot_b, keys, "left_semi")
     big_cold = big.join(hot_b, keys, "left_anti")
     small_hot = small.join(hot_b, keys, "left_semi")
-    hot_part = big_hot.join(F.broadcast(small_hot), keys, how)
+    if small_hot.count() <= BROADCAST_ROWS:
+        small_hot = F.broadcast(small_hot)
+    hot_part = big_hot.join(small_hot, keys, how)
     cold_part = big_cold.join(small, keys, how)
     return hot_part.unionByName(cold_part)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arclake.operators.skew import split_hot_join
 from arclake.plans.silver import COUNTERS, bridge_rows, nested_rosters, parsed_events
 from arclake.sources.storage import read_current, write_current
 
@@ -144,12 +145,8 @@ def roster_membership_diff(old_bridge: DataFrame, new_bridge: DataFrame, old_eve
     )
 
     def pairs(bridge):
-        return (
-            bridge.where(F.col("character_id").isNotNull())
-            .select("event_id", "character_id")
-            .distinct()
-            .join(common, "event_id", "left_semi")
-        )
+        members = bridge.where(F.col("character_id").isNotNull()).select("event_id", "character_id").distinct()
+        return split_hot_join(members, common, ["event_id"], "left_semi")
 
     old, new = pairs(old_bridge), pairs(new_bridge)
     joined = new.join(old, ["event_id", "character_id"], "left_anti").withColumn("change", F.lit("joined"))

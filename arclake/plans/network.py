@@ -97,7 +97,7 @@ def overlapping_event_pairs(bridge: DataFrame) -> DataFrame:
         F.least(F.min("start_date"), F.min("end_date")).alias("lo"),
         F.greatest(F.max("start_date"), F.max("end_date")).alias("hi"),
     )
-    members = dated.select("character_id", "event_id").distinct().join(spans, "event_id")
+    members = split_hot_join(dated.select("character_id", "event_id").distinct(), spans, ["event_id"])
     cover = members.select(
         "character_id", F.col("event_id").alias("x"), F.col("lo").alias("xlo"), F.col("hi").alias("xhi"),
         F.explode(F.sequence(F.year("lo"), F.year("hi"))).alias("year"),

@@ -2,7 +2,7 @@
 and on the memberships of a real snapshot."""
 
 import itertools
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -124,3 +124,22 @@ def test_many_overlapping_large_groups(spark):
         degree[b] += 1
     counted = graph.neighbour_counts(frame, heavy_threshold=10).collect()
     assert {r.character_id: r.degree for r in counted} == {c: degree[c] for _, c in rows}
+
+
+def test_a_crowded_key_is_joined_in_many_tasks(spark, edges, monkeypatch):
+    members = spark.range(50).selectExpr("1 as key", "id as member").unionByName(spark.range(3).selectExpr("2 as key", "id as member"))
+    x, y = graph.block_pairs(members, "key", "member", block_members=10)
+    met = x.withColumnRenamed("member", "a").join(y.withColumnRenamed("member", "b"), ["key", "left", "right"]).collect()
+    assert len(met) == len({(r.key, r.a, r.b) for r in met}) == 50 * 50 + 9
+    sizes = Counter((r.left, r.right) for r in met if r.key == 1)
+    assert len(sizes) == 25 and max(sizes.values()) < 50 * 50 / 5
+    want = {(r.a, r.b, r.shared) for r in graph.shared_counts(edges, 2, heavy_threshold=2).collect()}
+    monkeypatch.setattr(graph, "BLOCK_MEMBERS", 2)
+    assert {(r.a, r.b, r.shared) for r in graph.shared_counts(edges, 2, heavy_threshold=2).collect()} == want
+
+
+def test_hops_along_a_chain(spark):
+    chain = [(i, i + k) for i in range(9) for k in (0, 1)] + [(100, 4), (100, 5), (100, 6), (101, 50)]
+    frame = spark.createDataFrame(chain + chain, "event_id bigint, character_id bigint")
+    hops = {r.character_id: r.hops for r in graph.hops_from(frame, 0).collect()}
+    assert hops == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5, 7: 6, 8: 7, 9: 8}
