@@ -7,12 +7,16 @@ never emit every pair inside a large event.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arclake.operators import graph
+from arclake.operators.closed_sets import closed_sets
 from arclake.operators.ranking import restrict_to
 from arclake.operators.skew import split_hot_join
+from arclake.session import materialize
 
 #: Events with more members than this are handled as heavy groups in pair
 #: counting: their member pairs are never enumerated.
@@ -118,6 +122,23 @@ def overlapping_event_pairs(bridge: DataFrame) -> DataFrame:
     )
 
 
+def character_teams(bridge: DataFrame, min_shared: int = 5, min_percent: float = 1) -> DataFrame:
+    """Sets of three or more characters that often appear together, each with
+    everybody who is in all of its events.
+
+    They share at least ``min_shared`` events, which are also at least
+    ``min_percent`` percent of all events with members.  One row per team:
+    its ``members`` in order of id, its ``size`` and its ``shared_events``.
+    """
+    rows = materialize(memberships(bridge).where(F.col("event_id").isNotNull()))
+    events = rows.select("event_id").distinct().count()
+    least = max(min_shared, math.ceil(events * min_percent / 100))
+    sets = closed_sets(rows, "event_id", "character_id", least)
+    return sets.where(F.size("members") >= 3).select(
+        "members", F.size("members").alias("size"), F.col("groups").alias("shared_events")
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -171,3 +192,8 @@ def degrees_of_separation_job(spark, tables_dir: str, ts: int | None = None, sou
 def overlapping_event_pairs_job(spark, tables_dir: str, ts: int | None = None) -> DataFrame:
     """Per character, pairs of its events with overlapping spans."""
     return overlapping_event_pairs(_bridge(spark, tables_dir, ts))
+
+
+def character_teams_job(spark, tables_dir: str, ts: int | None = None, min_shared: int = 5, min_percent: float = 1) -> DataFrame:
+    """Teams of characters in the events of one snapshot."""
+    return character_teams(_bridge(spark, tables_dir, ts), min_shared, min_percent)
