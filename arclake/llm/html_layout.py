@@ -1,14 +1,16 @@
 """The visible text of web pages, laid out as a browser would show it.
 
 A tree builder supplies the tags that pages leave out and a set of rules
-tells what is invisible.  Rendering keeps what layout says: paragraphs are
-apart, lines break where they break on the page, list items have their marks
-and table cells stand in aligned columns.
+tells what is invisible, simple rules of the page's own style sheet included.
+Rendering keeps what layout says: paragraphs are apart, lines break where they
+break on the page, list items have their marks and table cells stand in
+aligned columns.
 """
 
 from __future__ import annotations
 
 import re
+import textwrap
 from collections import Counter
 from html.parser import HTMLParser
 
@@ -20,12 +22,17 @@ from arclake.sources.tables import load
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that are never shown.
-UNSEEN = set("head script style template noscript title meta link iframe object svg canvas audio video datalist".split())
+UNSEEN = set(
+    "head script style template noscript title meta link iframe object canvas audio video datalist"
+    " defs desc metadata symbol".split()
+)
+#: Inputs that don't show their value as text.
+MUTE_INPUTS = set("hidden password checkbox radio file image range color".split())
 #: Blocks with a blank line around them, and blocks that only begin a line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr fieldset".split())
 PLAIN = set(
     "address article aside body caption center dd details dialog div dt figcaption footer form header hgroup html legend"
-    " li main menu nav option section summary thead tbody tfoot tr".split()
+    " li main menu nav option section summary text thead tbody tfoot tr".split()
 )
 #: A start tag ends the open elements of the second column, unless one of the
 #: third is met first.
@@ -40,10 +47,29 @@ ENDS = {
 #: An end tag doesn't reach beyond these, unless it is theirs.
 WALLS = {"td", "th", "table"}
 TABLE_PARTS = {"table", "thead", "tbody", "tfoot", "tr", "td", "th"}
-#: Columns with wider cells aren't padded.
+#: Wider cells are wrapped, but for those of a row's last column.
 WIDEST_COLUMN = 60
+#: Columns and rows that a cell can span, as in browsers.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
+
+_DISPLAY = re.compile(r"display\s*:\s*([a-z-]+)", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*([a-z]+)", re.I)
+_COMMENT = re.compile(r"/\*.*?\*/", re.S)
+_NESTED = re.compile(r"@[^{};]*\{(?:[^{}]*\{[^{}]*\})*[^{}]*\}")
+_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+_SELECTOR = re.compile(r"[a-z][a-z0-9]*|[.#][\w-]+", re.I)
 
-_HIDDEN = re.compile(r"(display\s*:\s*none|visibility\s*:\s*(hidden|collapse))", re.I)
+
+def style_rules(sheet: str) -> dict[str, str]:
+    """What a style sheet says about elements that a single tag, class or id
+    selects (``p``, ``.note``, ``#menu``).  Rules for some media only are left
+    aside."""
+    rules: dict[str, str] = {}
+    for selectors, style in _RULE.findall(_NESTED.sub("", _COMMENT.sub("", sheet))):
+        for selector in map(str.strip, selectors.split(",")):
+            if _SELECTOR.fullmatch(selector):
+                rules[selector] = f"{rules.get(selector, '')};{style}"
+    return rules
 
 
 class Element:
@@ -54,13 +80,19 @@ class Element:
     def __init__(self, tag: str, attributes: dict):
         self.tag, self.attributes, self.children = tag, attributes, []
 
-    def visible(self) -> bool:
-        """Whether the element's own tag, attributes and style let it be seen."""
-        if self.tag in UNSEEN or "hidden" in self.attributes:
-            return False
-        if self.tag == "input":
-            return False
-        return not _HIDDEN.search(self.attributes.get("style") or "")
+    def visible(self, rules: dict[str, str], parent: Element, shown: bool) -> bool | None:
+        """Whether text in the element is seen, given whether its parent's is;
+        None if nothing in the element can be."""
+        if self.tag in UNSEEN or "hidden" in self.attributes or self.tag == "dialog" and "open" not in self.attributes:
+            return None
+        if parent.tag == "details" and "open" not in parent.attributes and self.tag != "summary":
+            return None
+        names = [self.tag, *(f".{name}" for name in (self.attributes.get("class") or "").split()), f"#{self.attributes.get('id')}"]
+        style = ";".join([*(rules[name] for name in names if name in rules), self.attributes.get("style") or ""])
+        display, visibility = _DISPLAY.findall(style), _VISIBILITY.findall(style)
+        if display and display[-1].lower() == "none":
+            return None
+        return visibility[-1].lower() not in ("hidden", "collapse") if visibility else shown
 
 
 class TreeBuilder(HTMLParser):
@@ -69,7 +101,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", {})
-        self.open, self.count = [self.root], Counter()
+        self.open, self.count, self.styles = [self.root], Counter(), []
 
     def handle_starttag(self, tag, attributes):
         if tag in ENDS:
@@ -88,7 +120,12 @@ class TreeBuilder(HTMLParser):
             self._end({tag}, set() if tag in TABLE_PARTS else WALLS)
 
     def handle_data(self, data):
-        self.open[-1].children.append(data)
+        (self.styles if self.open[-1].tag == "style" else self.open[-1].children).append(data)
+
+    def close(self):
+        if re.match(r"<[!/?a-zA-Z]", self.rawdata):  # a comment or tag that never ends
+            self.rawdata = ""
+        super().close()
 
     def _end(self, tags, walls):
         """Close the outermost open element of ``tags`` inside the walls."""
@@ -146,20 +183,23 @@ class Renderer:
     def __init__(self):
         self.canvas, self.around, self.lists, self.tables, self.kept = Canvas(), [], [], [], 0
 
-    def text(self, root: Element) -> str:
-        todo = [(root, iter(root.children))]
+    def text(self, root: Element, rules: dict[str, str]) -> str:
+        todo = [(root, iter(root.children), True)]
         self.enter(root)
         while todo:
-            element, children = todo[-1]
+            element, children, shown = todo[-1]
             child = next(children, None)
             if child is None:
                 todo.pop()
                 self.leave(element)
             elif isinstance(child, str):
-                self.write(child)
-            elif child.visible():
+                if shown and not (element.tag == "details" and "open" not in element.attributes):
+                    self.write(child)
+            elif (seen := child.visible(rules, element, shown)) is not None:
                 self.enter(child)
-                todo.append((child, iter(child.children)))
+                if child.tag == "input" and seen and (child.attributes.get("type") or "").lower() not in MUTE_INPUTS:
+                    self.write(f" {child.attributes.get('value') or ''} ")
+                todo.append((child, iter(child.children), seen))
         self.canvas.flush()
         return "\n".join(self.canvas.lines)
 
@@ -213,15 +253,14 @@ class Renderer:
             if tag == "li":
                 self.item(lines)
             else:
-                span = element.attributes.get("colspan") or ""
-                empty = [[]] * (min(int(span), 100) - 1 if re.fullmatch(r"[1-9][0-9]{0,5}", span) else 0)
-                self.tables[-1][-1] += [lines, *empty]
+                spans = [_span(element, "colspan", MOST_COLUMNS), _span(element, "rowspan", MOST_ROWS)]
+                self.tables[-1][-1].append((lines, *spans))
         if tag in ("ul", "ol"):
             self.canvas.block(1)
             self.lists.pop()
         elif tag == "table":
             self.canvas.flush()
-            lines = aligned(self.tables.pop())
+            lines = aligned(in_columns(self.tables.pop()))
             if lines:
                 self.canvas.add(lines)
         if tag in SPACED:
@@ -240,27 +279,61 @@ class Renderer:
             self.canvas.add([mark + lines[0], *rest])
 
 
+def _span(element: Element, name: str, most: int) -> int:
+    value = element.attributes.get(name) or ""
+    return min(int(value), most) if re.fullmatch(r"[1-9][0-9]{0,8}", value) else 1
+
+
+def in_columns(rows: list[list[tuple[list[str], int, int]]]) -> list[list[list[str]]]:
+    """The cells (lines, columns and rows spanned) where they belong: a place
+    that a cell beside or above reaches into is empty."""
+    out, taken = [], {}  # columns reached from above, with the rows left
+    for row in rows:
+        placed: list[list[str]] = []
+        below = {column: left - 1 for column, left in taken.items() if left > 1}
+        for lines, columns, height in row:
+            while len(placed) in taken:
+                placed.append([])
+            if height > 1:
+                below.update(dict.fromkeys(range(len(placed), len(placed) + columns), height - 1))
+            placed += [lines, *[[]] * (columns - 1)]
+        out.append(placed)
+        taken = below
+    return out
+
+
 def aligned(rows: list[list[list[str]]]) -> list[str]:
-    """The rows' cells (lists of lines) in columns, two spaces apart."""
+    """The rows' cells (lists of lines) in columns, two spaces apart.  Wide
+    cells are wrapped; a word that is wider still sticks out."""
     widths: Counter = Counter()
+    wrapped = []
     for row in rows:
-        for column, cell in enumerate(row):
-            widths[column] = max(widths[column], *map(len, cell), 0)
+        last = max((column for column, cell in enumerate(row) if cell), default=0)
+        wrapped.append([
+            cell if column == last else [part for line in cell for part in _wrapped(line)] for column, cell in enumerate(row)
+        ])
+        for column, cell in enumerate(wrapped[-1]):
+            widths[column] = max(widths[column], *(len(line) for line in cell if len(line) <= WIDEST_COLUMN), 0)
     out = []
-    for row in rows:
+    for row in wrapped:
         for at in range(max(map(len, row), default=0)):
-            parts = [cell[at] if at < len(cell) else "" for cell in row]
-            parts = [p.ljust(widths[c]) if widths[c] <= WIDEST_COLUMN else p for c, p in enumerate(parts)]
+            parts = [(cell[at] if at < len(cell) else "").ljust(widths[column]) for column, cell in enumerate(row)]
             out.append("  ".join(parts).rstrip())
     return out
 
 
+def _wrapped(line: str) -> list[str]:
+    if len(line) <= WIDEST_COLUMN:
+        return [line]
+    return textwrap.wrap(line, WIDEST_COLUMN, break_long_words=False, break_on_hyphens=False)
+
+
 def visible_text(html: str | None) -> str:
     """All text that the page shows; empty for null."""
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    return Renderer().text(builder.root)
+    return Renderer().text(builder.root, style_rules("".join(builder.styles)))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
