@@ -33,13 +33,13 @@ def taken_in(spark: SparkSession, out_root: str) -> dt.datetime | None:
     return None if noted is None else noted.agg(F.max("as_of")).first()[0]
 
 
-def changed_rows(old: DataFrame | None, new: DataFrame) -> tuple[int, int, int, int]:
+def changed_rows(old: DataFrame, new: DataFrame) -> tuple[int, int, int, int]:
     """Rows in ``old`` and ``new``, and how many are only in the one or the
     other; repeated rows count, the run date doesn't."""
     columns = [c for c in new.columns if c not in ("run_date", "uploaded_at")]
-    sides = new.select(*columns, F.lit(0).alias("before"), F.lit(1).alias("after"))
-    if old is not None:
-        sides = sides.unionByName(old.select(*columns, F.lit(1).alias("before"), F.lit(0).alias("after")))
+    sides = new.select(*columns, F.lit(0).alias("before"), F.lit(1).alias("after")).unionByName(
+        old.select(*columns, F.lit(1).alias("before"), F.lit(0).alias("after"))
+    )
     alike = sides.groupBy(*columns).agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
     total = lambda rows: F.coalesce(F.sum(rows), F.lit(0))
     return tuple(alike.agg(
@@ -53,15 +53,19 @@ def _refresh_snapshot(spark, pages: dict[str, DataFrame], tables: set[str], ts:
     report = []
 
     def update(output: str, rows: DataFrame) -> bool:
+        path = snapshot_path(out_root, output, ts)
+        stored = read_if_there(lambda: spark.read.parquet(path))
+        if stored is None:
+            write_snapshot(rows, out_root, output, ts)
+            if new := spark.read.parquet(path).count():
+                report.append((ts, output, 0, new, 0, new))
+            return True
         rows = materialize(rows)
-        stored = read_if_there(lambda: spark.read.parquet(snapshot_path(out_root, output, ts)))
         old, new, removed, added = changed_rows(stored, rows)
         if removed or added:
             report.append((ts, output, old, new, removed, added))
-        elif stored is not None:
-            return False
-        write_snapshot(rows, out_root, output, ts)
-        return True
+            write_snapshot(rows, out_root, output, ts)
+        return bool(removed or added)
 
     characters = "character_pages" in tables and update("silver_characters", silver_characters(pages["character_pages"], ts, run_date))
     events = False
