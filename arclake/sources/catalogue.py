@@ -28,8 +28,11 @@ from arclake.session import ship_package
 from arclake.sources.transport import RetryPolicy
 
 SCHEMA = "uploaded_at bigint, endpoint string, page int, position int, id bigint, name string, modified string"
-#: Pages that one task fetches.
+#: Pages that one task fetches, unless that makes more than ``MOST_TASKS``.
 PAGES_PER_TASK = 20
+#: Tasks that a read or a micro-batch is split into, apart from one more for
+#: each listing; with more pages, each task fetches more of them.
+MOST_TASKS = 256
 
 
 @dataclass(frozen=True)
@@ -113,9 +116,11 @@ class _Pages:
         self.transport, self.policy, self.pages_per_task = transport, policy, pages_per_task
 
     def ranges(self, done: dict[str, int], upto: dict[str, int]) -> list[PageRange]:
+        pages = sum(max(0, end - done.get(name, 0)) for name, end in upto.items())
+        step = max(self.pages_per_task, -(-pages // MOST_TASKS))
         return [
-            PageRange(name, first, min(first + self.pages_per_task, end))
-            for name, end in sorted(upto.items()) for first in range(done.get(name, 0), end, self.pages_per_task)
+            PageRange(name, first, min(first + step, end))
+            for name, end in sorted(upto.items()) for first in range(done.get(name, 0), end, step)
         ]
 
     def known(self) -> dict[str, int]:

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from arclake.sources.catalogue import Listing, listings_of, read_catalogue, records_of, stream_catalogue
+from arclake.sources.catalogue import MOST_TASKS, Listing, _Pages, listings_of, read_catalogue, records_of, stream_catalogue
 from arclake.sources.transport import RetryPolicy
 from tests.oracle import as_bag
 
@@ -73,6 +73,15 @@ def test_a_stream_goes_on_where_it_stopped(spark, tmp_path):
     assert run(more) == expected(more)
 
 
+def test_very_long_listings_are_read_in_a_bounded_number_of_tasks():
+    listings = [listing(7, "characters", 300_000), listing(7, "events", 5)]
+    pages = _Pages(listings, SmallApi(), ONCE, 20)
+    parts = pages.ranges({"7/characters": 100_000}, pages.known())
+    assert len(parts) <= MOST_TASKS + 2
+    read = [(part.listing, page) for part in parts for page in range(part.first, part.end)]
+    assert read == [("7/characters", page) for page in range(100_000, 300_000)] + [("7/events", page) for page in range(5)]
+
+
 def test_answers_without_records():
     good = '{"data": {"results": [{"id": 1, "name": "a"}, 5, {"id": 2.5, "name": 7}]}}'
     assert list(records_of(200, good)) == [(0, 1, "a", None), (1, None, None, None), (2, None, "7", None)]
