@@ -231,6 +231,22 @@ def shared_counts(edges: DataFrame, min_shared: int, group: str = "event_id", me
     return via_light.unionByName(via_heavy).where(F.col("shared") >= min_shared)
 
 
+def group_bitmaps(heavy: DataFrame) -> DataFrame:
+    """``h, range, bits``: the members of each heavy group as bitmaps, one for
+    each range of numbers that it has members in.
+
+    Members are numbered in the order of their heavy sets.  So those of a
+    group lie in few ranges, side by side, whatever their ids are, and the
+    bitmaps are few and compress well when they are shuffled.
+    """
+    numbered = _stable(heavy.select("heavy").orderBy("heavy").withColumn("number", F.monotonically_increasing_id()))
+    return (
+        numbered.select("number", F.explode("heavy").alias("h"))
+        .groupBy("h", F.bitmap_bucket_number("number").alias("range"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
+    )
+
+
 def neighbour_counts(edges: DataFrame, group: str = "event_id", member: str = "character_id",
                      heavy_threshold: int = 100) -> DataFrame:
     """``member, degree, groups``: distinct other members sharing a group.
@@ -244,13 +260,8 @@ def neighbour_counts(edges: DataFrame, group: str = "event_id", member: str = "c
     m = _stable(edges.select(group, member).where(F.col(member).isNotNull()).distinct())
     light, heavy = heavy_groups(m, group, member, heavy_threshold)
     light, heavy = _stable(light), _stable(heavy)
-    # The members of a heavy group as bitmaps, one for each range of ids; a
-    # set's reach is the number of bits in the union of its groups' bitmaps.
-    bits = (
-        heavy.select(F.col(member).alias("id"), F.explode("heavy").alias("h"))
-        .groupBy("h", F.bitmap_bucket_number("id").alias("range"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("bits"))
-    )
+    # A set's reach is the number of bits in the union of its groups' bitmaps.
+    bits = group_bitmaps(heavy)
     reach = (
         heavy.select(F.col("heavy").alias("s")).distinct()
         .select("s", F.explode("s").alias("h"))

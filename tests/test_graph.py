@@ -126,6 +126,16 @@ def test_many_overlapping_large_groups(spark):
     assert {r.character_id: r.degree for r in counted} == {c: degree[c] for _, c in rows}
 
 
+def test_large_groups_of_scattered_ids_have_few_bitmaps(spark):
+    rows = [(g, 1_000_000 * c) for c in range(300) for g in (c % 3, 3)]
+    frame = spark.createDataFrame(rows, "event_id bigint, character_id bigint")
+    _, heavy = graph.heavy_groups(frame, "event_id", "character_id", 50)
+    bitmaps = graph.group_bitmaps(heavy).selectExpr("h", "bitmap_count(bits) AS members").collect()
+    assert len(bitmaps) < 60
+    assert sum(r.members for r in bitmaps if r.h == 3) == 300
+    assert {r.degree for r in graph.neighbour_counts(frame, heavy_threshold=50).collect()} == {299}
+
+
 def test_a_crowded_key_is_joined_in_many_tasks(spark, edges, monkeypatch):
     members = spark.range(50).selectExpr("1 as key", "id as member").unionByName(spark.range(3).selectExpr("2 as key", "id as member"))
     x, y = graph.block_pairs(members, "key", "member", block_members=10)
